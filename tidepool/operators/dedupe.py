@@ -32,10 +32,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.session import ship_package
+
 _T = "_dd_t"      # event time in microseconds
 _Q = "_dd_q"      # tie-breaker (seq)
 _B = "_dd_b"      # chunk number within its key (0 for keys that are not hot)
@@ -289,6 +291,7 @@ def dedupe(df: DataFrame, keys, ttl, ts: str = "ts", seq: str = "seq",
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     ttl_us = ttl_micros(ttl)
+    ship_package(df.sparkSession)
     chunk_rows = chunk_rows or _conf_int(df, "tidepool.dedupe.chunkRows", DEFAULT_CHUNK_ROWS)
     max_hot_keys = max_hot_keys or _conf_int(df, "tidepool.dedupe.maxHotKeys",
                                              DEFAULT_MAX_HOT_KEYS)
@@ -299,66 +302,73 @@ def dedupe(df: DataFrame, keys, ttl, ts: str = "ts", seq: str = "seq",
                                          F.raise_error(F.lit(f"dedupe: null {ts}"))))
               .withColumn(_Q, F.col(seq).cast("bigint")))
 
-    # Hot keys: the largest keys above chunk_rows, at most max_hot_keys of them, so the
-    # broadcast table has a proven size bound.
+    # Hot keys: the largest keys above chunk_rows, at most max_hot_keys of them. The list
+    # is a global top-k (partial top-k per task) with a proven size bound; it is read on
+    # the driver and broadcast back, and when it is empty the chunk passes are skipped.
     stats = (base.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(_T).alias(_T0), F.max(_T).alias("_t1"))
              .where(F.col("_n") > F.lit(chunk_rows))
              .orderBy(F.desc("_n"))
              .limit(max_hot_keys))
     hkeys = [f"_dd_hk{i}" for i in range(len(keys))]
-    hot = stats.select(
+    hot_rows = stats.select(
         *[F.col(k).alias(h) for k, h in zip(keys, hkeys)], F.col(_T0),
         F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col(_T0) + 1) * F.lit(chunk_rows)
                                     / F.col("_n"))).cast("bigint").alias(_W))
-    hot_b = F.broadcast(hot)
-    tagged = (base.join(hot_b, _null_safe_on(base, hot_b, keys, hkeys), "left")
-              .withColumn(_B, F.when(F.col(_W).isNotNull(),
-                                     F.floor((F.col(_T) - F.col(_T0)) / F.col(_W)))
-                          .otherwise(F.lit(0)).cast("bigint")))
+    hot_schema = hot_rows.schema
+    hot_list = hot_rows.collect()
 
-    # Initial state as entry seeds of chunk 0.
-    seeds = None
     init = None
+    seeds = None
     if initial_state is not None:
         fill = (F.unix_micros(F.lit(restored_at).cast("timestamp")) if restored_at is not None
                 else F.lit(None).cast("bigint"))
         init = (initial_state
                 .select(*keys, F.coalesce(F.unix_micros(F.col(state_ts)), fill).alias("_init"))
                 .where(F.col("_init").isNotNull()))
-        seeds = init.select(*keys, F.lit(0).cast("bigint").alias(_B),
-                            F.col("_init").alias(_T))
-
-    # Pass 1 (hot keys only, narrow rows): chunk summaries, folded per key into the
-    # entry state of every later chunk.
-    summary_schema = T.StructType(
-        [out_schema[k] for k in keys]
-        + [T.StructField(_B, T.LongType()), T.StructField("first_t", T.LongType()),
-           T.StructField("bounds", T.ArrayType(T.LongType())),
-           T.StructField("ends", T.ArrayType(T.LongType()))])
-    summaries = (tagged.where(F.col(_W).isNotNull())
-                 .select(*keys, _B, _T, _Q, _T0, _W)
-                 .groupBy(*keys, _B)
-                 .applyInPandas(_summarize_chunk(ttl_us, keys), summary_schema))
-    if init is not None:
-        ik = [f"_dd_ik{i}" for i in range(len(keys))]
-        init_r = init.select(*[F.col(k).alias(x) for k, x in zip(keys, ik)], "_init")
-        summaries = (summaries.join(init_r, _null_safe_on(summaries, init_r, keys, ik), "left")
-                     .drop(*ik))
+        # a restored state enters each key's first chunk as a seed row
+        seeds = init.select(*keys, F.lit(0).cast("bigint").alias(_B), F.col("_init").alias(_T))
+
+    if not hot_list:
+        tagged = base.withColumn(_B, F.lit(0).cast("bigint"))
     else:
-        summaries = summaries.withColumn("_init", F.lit(None).cast("bigint"))
-    entry_schema = T.StructType([out_schema[k] for k in keys]
-                                + [T.StructField(_B, T.LongType()),
-                                   T.StructField(_T, T.LongType())])
-    chunk_seeds = summaries.groupBy(*keys).applyInPandas(
-        _resolve_entries(ttl_us, keys), entry_schema)
-    seeds = chunk_seeds if seeds is None else seeds.unionByName(chunk_seeds)
+        hot_b = F.broadcast(df.sparkSession.createDataFrame(hot_list, hot_schema))
+        tagged = (base.join(hot_b, _null_safe_on(base, hot_b, keys, hkeys), "left")
+                  .withColumn(_B, F.when(F.col(_W).isNotNull(),
+                                         F.floor((F.col(_T) - F.col(_T0)) / F.col(_W)))
+                              .otherwise(F.lit(0)).cast("bigint")))
+        # Pass 1 (hot keys only, narrow rows): chunk summaries, folded per key into the
+        # entry state of every later chunk.
+        summary_schema = T.StructType(
+            [out_schema[k] for k in keys]
+            + [T.StructField(_B, T.LongType()), T.StructField("first_t", T.LongType()),
+               T.StructField("bounds", T.ArrayType(T.LongType())),
+               T.StructField("ends", T.ArrayType(T.LongType()))])
+        summaries = (tagged.where(F.col(_W).isNotNull())
+                     .select(*keys, _B, _T, _Q, _T0, _W)
+                     .groupBy(*keys, _B)
+                     .applyInPandas(_summarize_chunk(ttl_us, keys), summary_schema))
+        if init is not None:
+            ik = [f"_dd_ik{i}" for i in range(len(keys))]
+            init_r = init.select(*[F.col(k).alias(x) for k, x in zip(keys, ik)], "_init")
+            summaries = (summaries.join(init_r, _null_safe_on(summaries, init_r, keys, ik),
+                                        "left").drop(*ik))
+        else:
+            summaries = summaries.withColumn("_init", F.lit(None).cast("bigint"))
+        entry_schema = T.StructType([out_schema[k] for k in keys]
+                                    + [T.StructField(_B, T.LongType()),
+                                       T.StructField(_T, T.LongType())])
+        chunk_seeds = summaries.groupBy(*keys).applyInPandas(
+            _resolve_entries(ttl_us, keys), entry_schema)
+        seeds = chunk_seeds if seeds is None else seeds.unionByName(chunk_seeds)
 
     # Pass 2: one exchange on (key, chunk), seeds sorted ahead of their chunk, then the scan.
     data = tagged.select(*cols, _T, _Q, _B, F.lit(0).cast("int").alias(_S))
-    seed_rows = seeds.select(*keys, _B, _T, F.lit(None).cast("bigint").alias(_Q),
-                             F.lit(1).cast("int").alias(_S))
-    allrows = data.unionByName(seed_rows, allowMissingColumns=True)
+    allrows = data
+    if seeds is not None:
+        seed_rows = seeds.select(*keys, _B, _T, F.lit(None).cast("bigint").alias(_Q),
+                                 F.lit(1).cast("int").alias(_S))
+        allrows = data.unionByName(seed_rows, allowMissingColumns=True)
     ordered = (allrows.repartition(*keys, _B)
                .sortWithinPartitions(*keys, _B, F.desc(_S), _T, _Q))
     return ordered.mapInArrow(lambda it: _scan_kept(it, keys, ttl_us, cols), out_schema)
@@ -374,7 +384,7 @@ def dedupe_state(kept: DataFrame, keys, ttl, as_of, ts: str = "ts",
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     ttl_us = ttl_micros(ttl)
-    bound = F.lit(as_of).cast("timestamp")
+    bound = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
     cand = kept.where(F.col(ts) <= bound).select(*keys, F.col(ts).alias(state_ts))
     if previous is not None:
         cand = cand.unionByName(previous.select(*keys, state_ts)

@@ -89,3 +89,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    The package is zipped into the checkpoint root and added with ``addPyFile``, which
+    distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tidepool_shipped", False):
+        return
+    import zipfile
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{checkpoint_root(spark)}/code-{uuid.uuid4().hex[:8]}/tidepool.zip"
+    local = local_path(target)
+    if is_local(target):
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        build = local
+    else:
+        build = os.path.join(tempfile.mkdtemp(prefix="tidepool-code-"), "tidepool.zip")
+    with zipfile.ZipFile(build, "w") as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(build)
+    sc._tidepool_shipped = True

@@ -1,0 +1,121 @@
+"""Exactly-once bookkeeping for micro-batch jobs.
+
+Each micro-batch writes its outputs and its new state into folders tagged with a fresh
+attempt id, then records ``batch -> attempt`` in a commit log. Readers only see
+committed attempts. A micro-batch replayed after a restart finds its commit and does
+nothing; an attempt that crashed before committing stays invisible. Nothing is ever
+deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidepool.session import is_local, local_path
+
+
+class CommitLog:
+    """Small marker files ``<root>/<batch>`` holding the committed attempt id."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def attempt(self, batch) -> str | None:
+        path = f"{self.root}/{batch}"
+        if is_local(path):
+            p = local_path(path)
+            if not os.path.exists(p):
+                return None
+            with open(p) as fh:
+                return fh.read().strip() or None
+        fs, jpath = self._fs(path)
+        if not fs.exists(jpath):
+            return None
+        stream = fs.open(jpath)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream))
+            return (reader.readLine() or "").strip() or None
+        finally:
+            stream.close()
+
+    def commit(self, batch, attempt: str) -> None:
+        path = f"{self.root}/{batch}"
+        if is_local(path):
+            p = local_path(path)
+            os.makedirs(os.path.dirname(p), exist_ok=True)
+            tmp = f"{p}.{attempt}.tmp"
+            with open(tmp, "w") as fh:
+                fh.write(attempt)
+            os.replace(tmp, p)  # atomic on one file system
+            return
+        fs, jpath = self._fs(f"{path}.{attempt}.tmp")
+        out = fs.create(jpath, False)
+        out.write(bytearray(attempt.encode()))
+        out.close()
+        fs.rename(jpath, self._fs(path)[1])
+
+    def batches(self) -> dict[str, str]:
+        """All committed ``batch -> attempt`` pairs."""
+        if is_local(self.root):
+            p = local_path(self.root)
+            if not os.path.isdir(p):
+                return {}
+            names = [n for n in os.listdir(p) if not n.endswith(".tmp")]
+        else:
+            fs, jpath = self._fs(self.root)
+            if not fs.exists(jpath):
+                return {}
+            names = [s.getPath().getName() for s in fs.listStatus(jpath)
+                     if not s.getPath().getName().endswith(".tmp")]
+        return {n: self.attempt(n) for n in names}
+
+    def last_before(self, batch_id: int) -> tuple[int, str] | None:
+        """The newest committed numbered batch before ``batch_id``."""
+        done = [(int(b), a) for b, a in self.batches().items() if b.isdigit() and int(b) < batch_id]
+        return max(done) if done else None
+
+
+def new_attempt() -> str:
+    return uuid.uuid4().hex[:16]
+
+
+def write_batch_table(df: DataFrame, root: str, batch, attempt: str,
+                      partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
+    """Append one micro-batch's rows under ``batch=<id>/attempt=<id>`` folders."""
+    out = df.withColumn("batch", F.lit(str(batch))).withColumn("attempt", F.lit(attempt))
+    parts = list(partition_by or []) + ["batch", "attempt"]
+    w = out.write.mode("append").partitionBy(*parts)
+    if fmt == "text":
+        w.text(root)
+    else:
+        w.parquet(root)
+
+
+def read_committed(spark: SparkSession, root: str, schema: T.StructType, log: CommitLog,
+                   partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
+    """Rows of committed attempts only; ``batch`` and ``attempt`` are dropped."""
+    attempts = sorted({a for a in log.batches().values() if a})
+    fields = list(schema.fields) + [T.StructField(p, T.StringType()) for p in (partition_by or [])]
+    fields += [T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType())]
+    full = T.StructType(fields)
+    if not attempts or not os.path.exists(local_path(root)) and is_local(root):
+        return spark.createDataFrame([], full).drop("batch", "attempt")
+    reader = spark.read.schema(full).option("basePath", root)
+    df = reader.text(root) if fmt == "text" else reader.parquet(root)
+    return df.where(F.col("attempt").isin(attempts)).drop("batch", "attempt")
+
+
+def state_path(root: str, name: str, batch, attempt: str) -> str:
+    return f"{root}/state/{name}/batch={batch}/attempt={attempt}"

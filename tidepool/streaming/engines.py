@@ -1,0 +1,383 @@
+"""Micro-batch engines for the streaming jobs.
+
+Each engine is a ``foreachBatch`` handler. A micro-batch is a distributed batch job over
+the new rows and the engine's state tables (stored under the job's folder, versioned per
+micro-batch), so the batch operators, hot-key splitting included, apply unchanged.
+
+Event time and lateness: with lateness ``L``, the watermark of an input is the greatest
+``ts`` seen so far minus ``L``. Rows behind it on arrival are late and discarded; rows are
+held in state only until the watermarks pass them, so state stays bounded.
+
+* ``DedupeStream`` holds impressions until their tweet's order can no longer change
+  (the impression watermark passes them), then releases them through the batch dedupe,
+  starting from the stored last kept time of each key. Keys whose suppression has
+  ended are evicted.
+* ``FanoutStream`` matches new impressions against the stored registry at once, and
+  holds them while a late subscription line could still reach them; a line that arrives
+  after an impression delivers it when ``since <= ts``. Optionally it first runs the
+  impressions through ``DedupeStream``'s logic.
+* ``RegistryStream`` merges each micro-batch of feed lines into the stored registry and
+  emits a notice for every pair seen for the first time.
+
+``finish()`` ends a stream: it releases whatever is still held, as if the watermark had
+passed every row.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidepool.functions.text import impression_text
+from tidepool.operators.dedupe import dedupe, dedupe_state, ttl_micros
+from tidepool.operators.fanout import fan_out, keep_known, with_route
+from tidepool.operators.subscriptions import (first_subscriptions, merge_registry,
+                                              parse_subscriptions, registry)
+from tidepool.sources.sinks import DELIVERY_COLUMNS
+from tidepool.sources.tables import (DEDUPE_STATE_SCHEMA, FEED_SCHEMA, IMPRESSION_COLUMNS,
+                                     IMPRESSION_SCHEMA)
+from tidepool.streaming.commits import (CommitLog, new_attempt, read_committed, state_path,
+                                        write_batch_table)
+
+REGISTRY_SCHEMA = T.StructType([T.StructField("tweet_id", T.LongType()),
+                                T.StructField("customer", T.StringType()),
+                                T.StructField("since", T.TimestampType())])
+LINE_SEEN_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
+                                 T.StructField("ts", T.TimestampType())])
+META_SCHEMA = T.StructType([T.StructField("max_imp", T.LongType()),
+                            T.StructField("max_line", T.LongType())])
+FANOUT_SCHEMA = T.StructType([T.StructField("customer", T.StringType())]
+                             + IMPRESSION_SCHEMA.fields)
+DELIVERY_SCHEMA = T.StructType([T.StructField("customer", T.StringType()),
+                                T.StructField("route", T.StringType())]
+                               + IMPRESSION_SCHEMA.fields)
+KEPT_SCHEMA = T.StructType(IMPRESSION_SCHEMA.fields + [T.StructField("text", T.StringType())])
+NOTICE_SCHEMA = T.StructType([T.StructField("tweet_id", T.LongType()),
+                              T.StructField("customer", T.StringType()),
+                              T.StructField("seq", T.LongType()),
+                              T.StructField("ts", T.TimestampType())])
+
+END = "end"  # batch name of the final flush
+_NEVER = (1 << 62)
+
+
+def _micros(c: str = "ts"):
+    return F.unix_micros(F.col(c))
+
+
+def _at(us: int):
+    return F.timestamp_micros(F.lit(us))
+
+
+class MicroBatchEngine:
+    """Versioned state tables and committed outputs for one streaming job."""
+
+    state_tables: dict[str, T.StructType] = {}
+
+    def __init__(self, spark: SparkSession, work_dir: str):
+        self.spark = spark
+        self.work = work_dir.rstrip("/")
+        self.log = CommitLog(spark, f"{self.work}/_commits")
+
+    # -- state -----------------------------------------------------------------
+    def initial_state(self) -> dict[str, DataFrame]:
+        return {n: self.spark.createDataFrame([], s) for n, s in self.state_tables.items()}
+
+    def load_state(self, batch_id: int) -> dict[str, DataFrame]:
+        prev = self.log.last_before(batch_id)
+        if prev is None:
+            return self.initial_state()
+        b, a = prev
+        return {n: self.spark.read.schema(s).parquet(state_path(self.work, n, b, a))
+                for n, s in self.state_tables.items()}
+
+    def save_state(self, state: dict[str, DataFrame], batch, attempt: str) -> None:
+        for n in self.state_tables:
+            state[n].write.mode("append").parquet(state_path(self.work, n, batch, attempt))
+
+    def meta(self, state) -> tuple[int | None, int | None]:
+        rows = state["meta"].collect()  # one row
+        return (rows[0][0], rows[0][1]) if rows else (None, None)
+
+    def meta_df(self, max_imp, max_line) -> DataFrame:
+        return self.spark.createDataFrame([(max_imp, max_line)], META_SCHEMA)
+
+    # -- outputs ---------------------------------------------------------------
+    def write(self, df: DataFrame, name: str, batch, attempt: str,
+              partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
+        write_batch_table(df, f"{self.work}/out/{name}", batch, attempt, partition_by, fmt)
+
+    def read(self, name: str, schema: T.StructType, partition_by: list[str] | None = None,
+             fmt: str = "parquet") -> DataFrame:
+        return read_committed(self.spark, f"{self.work}/out/{name}", schema, self.log,
+                              partition_by, fmt)
+
+    # -- driving ---------------------------------------------------------------
+    def step(self, batch: DataFrame | None, state: dict, batch_id, attempt: str,
+             final: bool) -> dict:
+        raise NotImplementedError
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """The ``foreachBatch`` handler; a replayed micro-batch is a no-op."""
+        if self.log.attempt(batch_id) is not None:
+            return
+        state = self.load_state(batch_id)
+        attempt = new_attempt()
+        batch = batch.persist()
+        try:
+            new_state = self.step(batch, state, batch_id, attempt, final=False)
+            if new_state is not None:
+                self.save_state(new_state, batch_id, attempt)
+        finally:
+            batch.unpersist()
+        self.log.commit(batch_id, attempt)
+
+    def finish(self) -> None:
+        """End the stream: release everything still held. Runs once."""
+        if self.log.attempt(END) is not None:
+            return
+        state = self.load_state(_NEVER)
+        attempt = new_attempt()
+        self.step(None, state, END, attempt, final=True)
+        self.log.commit(END, attempt)
+
+
+class _DedupeStage:
+    """Hold-and-release dedupe of impressions (shared by two engines)."""
+
+    def __init__(self, keys, ttl, lateness_us: int, initial_state: DataFrame | None,
+                 restored_at):
+        self.keys = [keys] if isinstance(keys, str) else list(keys)
+        self.ttl = ttl
+        self.lateness = lateness_us
+        self.seed = initial_state
+        self.restored_at = restored_at
+
+    def seed_state(self, spark) -> DataFrame:
+        if self.seed is None:
+            return spark.createDataFrame([], DEDUPE_STATE_SCHEMA)
+        fill = F.lit(self.restored_at).cast("timestamp") if self.restored_at else F.lit(None)
+        return self.seed.select("tweet_id", F.coalesce("last_kept", fill.cast("timestamp"))
+                                .alias("last_kept")).where(F.col("last_kept").isNotNull())
+
+    def run(self, new: DataFrame | None, pending: DataFrame, kept_state: DataFrame,
+            max_imp: int | None, final: bool):
+        """Returns (kept rows released now, new pending, new kept state)."""
+        rows = pending
+        if new is not None:
+            if max_imp is not None:  # late rows are discarded
+                new = new.where(_micros() >= F.lit(max_imp - self.lateness))
+            rows = pending.unionByName(new)
+        if final:
+            release, hold = rows, None
+            frontier = None
+        else:
+            cur = new.agg(F.max(_micros())).first()[0] if new is not None else None
+            top = max([m for m in (max_imp, cur) if m is not None], default=None)
+            if top is None:
+                return None, rows, kept_state
+            frontier = top - self.lateness
+            release = rows.where(_micros() < F.lit(frontier))
+            hold = rows.where(_micros() >= F.lit(frontier))
+        kept = dedupe(release, self.keys, self.ttl, initial_state=kept_state).persist()
+        if final:
+            return kept, None, None
+        new_state = dedupe_state(kept, self.keys, self.ttl, _at(frontier), previous=kept_state)
+        return kept, hold, new_state
+
+
+class DedupeStream(MicroBatchEngine):
+    """Streaming dedupe: appends kept impressions (table and text lines)."""
+
+    state_tables = {"pending": IMPRESSION_SCHEMA, "kept_state": DEDUPE_STATE_SCHEMA,
+                    "meta": META_SCHEMA}
+
+    def __init__(self, spark, work_dir, keys="tweet_id", ttl=1000,
+                 lateness=dt.timedelta(hours=7), initial_state=None, restored_at=None):
+        super().__init__(spark, work_dir)
+        self.stage = _DedupeStage(keys, ttl, ttl_micros(lateness), initial_state, restored_at)
+
+    def initial_state(self):
+        st = super().initial_state()
+        st["kept_state"] = self.stage.seed_state(self.spark)
+        return st
+
+    def step(self, batch, state, batch_id, attempt, final):
+        max_imp, _ = self.meta(state)
+        new = batch.select(*IMPRESSION_COLUMNS) if batch is not None else None
+        kept, hold, kstate = self.stage.run(new, state["pending"], state["kept_state"],
+                                            max_imp, final)
+        if kept is not None:
+            out = kept.select(*IMPRESSION_COLUMNS, impression_text(F.col("tweet_id"))
+                              .alias("text"))
+            self.write(out, "kept", batch_id, attempt)
+            self.write(out.select("text"), "text", batch_id, attempt, fmt="text")
+        if final:
+            return {}
+        cur = batch.agg(F.max(_micros())).first()[0]
+        top = max([m for m in (max_imp, cur) if m is not None], default=None)
+        new_state = {"pending": hold, "kept_state": kstate, "meta": self.meta_df(top, None)}
+        self.save_state(new_state, batch_id, attempt)
+        if kept is not None:
+            kept.unpersist()
+        return None
+
+    def output(self) -> DataFrame:
+        return self.read("kept", KEPT_SCHEMA)
+
+
+class FanoutStream(MicroBatchEngine):
+    """Streaming fan-out of impressions to subscribers from a live feed.
+
+    Input rows are a tagged union: ``kind = 'i'`` for impressions, ``'l'`` for feed lines.
+    With a ``roster`` only roster customers are delivered (with their route); with
+    ``dedupe_ttl`` impressions are deduplicated first.
+    """
+
+    state_tables = {"registry": REGISTRY_SCHEMA, "held": IMPRESSION_SCHEMA,
+                    "lines_seen": LINE_SEEN_SCHEMA, "pending": IMPRESSION_SCHEMA,
+                    "kept_state": DEDUPE_STATE_SCHEMA, "meta": META_SCHEMA}
+
+    def __init__(self, spark, work_dir, roster: DataFrame | None = None,
+                 lateness=dt.timedelta(hours=7), dedupe_ttl=None):
+        super().__init__(spark, work_dir)
+        self.roster = roster
+        self.lateness = ttl_micros(lateness)
+        self.stage = (_DedupeStage("tweet_id", dedupe_ttl, self.lateness, None, None)
+                      if dedupe_ttl is not None else None)
+
+    def _emit(self, df: DataFrame, batch_id, attempt):
+        if self.roster is not None:
+            out = with_route(df).select(*DELIVERY_COLUMNS)
+            self.write(out, "deliveries", batch_id, attempt, partition_by=["customer"])
+        else:
+            self.write(df.select("customer", *IMPRESSION_COLUMNS), "fanout", batch_id, attempt)
+
+    def step(self, batch, state, batch_id, attempt, final):
+        max_imp, max_line = self.meta(state)
+        reg = state["registry"]
+        if final:
+            if self.stage is not None:
+                kept, _, _ = self.stage.run(None, state["pending"], state["kept_state"],
+                                            max_imp, True)
+                self._emit(fan_out(kept, reg), batch_id, attempt)
+            return {}
+        imps = batch.where(F.col("kind") == "i").select(*IMPRESSION_COLUMNS)
+        lines = batch.where(F.col("kind") == "l").select("seq", "ts", "line")
+        cur_imp, cur_line = batch.groupBy().agg(
+            F.max(F.when(F.col("kind") == "i", _micros())),
+            F.max(F.when(F.col("kind") == "l", _micros()))).first()
+        # feed lines: discard late ones and redelivered copies, parse, quarantine
+        if max_line is not None:
+            lines = lines.where(_micros() >= F.lit(max_line - self.lateness))
+        seen = state["lines_seen"]
+        lines = (lines.join(seen.select("seq"), "seq", "left_anti")
+                 .dropDuplicates(["seq"]))
+        subs, rejects = parse_subscriptions(lines)
+        self.write(rejects, "quarantine", batch_id, attempt)
+        if self.roster is not None:
+            subs = keep_known(subs, self.roster)
+        inc = registry(subs)
+        # pairs that are new or whose since moved earlier
+        old = reg.select(F.col("tweet_id").alias("_ot"), F.col("customer").alias("_oc"),
+                         F.col("since").alias("_os"))
+        delta = (inc.join(old, (inc["tweet_id"] == old["_ot"]) & (inc["customer"] == old["_oc"]),
+                          "left")
+                 .where(F.col("_os").isNull() | (F.col("since") < F.col("_os")))
+                 .select("tweet_id", "customer", "since", F.col("_os").alias("old_since")))
+        new_reg = merge_registry(reg, inc).persist()
+        # impressions: new ones (after dedupe, if any) match the whole registry now
+        held = state["held"]
+        pending, kstate = state["pending"], state["kept_state"]
+        if self.stage is not None:
+            fresh, pending, kstate = self.stage.run(imps, pending, kstate, max_imp, False)
+            if fresh is None:
+                fresh = self.spark.createDataFrame([], IMPRESSION_SCHEMA)
+        else:
+            fresh = imps
+            if max_imp is not None:
+                fresh = fresh.where(_micros() >= F.lit(max_imp - self.lateness))
+            fresh = fresh.join(held.select("seq"), "seq", "left_anti").dropDuplicates(["seq"])
+        fresh = fresh.persist()
+        out_new = fan_out(fresh, new_reg)
+        # held impressions reached by a subscription that is new or now starts earlier
+        d = delta.select(F.col("tweet_id").alias("_dt"), "customer",
+                         F.col("since").alias("_ds"), F.col("old_since").alias("_dos"))
+        late_subs = held.join(d, (held["tweet_id"] == d["_dt"]) & (d["_ds"] <= held["ts"])
+                              & (d["_dos"].isNull() | (held["ts"] < d["_dos"])), "inner")
+        out_old = late_subs.select("customer", *[held[c] for c in IMPRESSION_COLUMNS])
+        self._emit(out_new.unionByName(out_old), batch_id, attempt)
+        # hold impressions while a late line could still reach them
+        top_imp = max([m for m in (max_imp, cur_imp) if m is not None], default=None)
+        top_line = max([m for m in (max_line, cur_line) if m is not None], default=None)
+        if top_imp is None or top_line is None:
+            new_held = held.unionByName(fresh)
+        else:
+            frontier = min(top_imp, top_line) - self.lateness
+            new_held = held.unionByName(fresh).where(_micros() >= F.lit(frontier))
+        new_seen = seen.unionByName(lines.select("seq", "ts"))
+        if top_line is not None:
+            new_seen = new_seen.where(_micros() >= F.lit(top_line - self.lateness))
+        new_state = {"registry": new_reg, "held": new_held, "lines_seen": new_seen,
+                     "pending": pending, "kept_state": kstate,
+                     "meta": self.meta_df(top_imp, top_line)}
+        # write the state now, while the batch is cached
+        self.save_state(new_state, batch_id, attempt)
+        fresh.unpersist()
+        new_reg.unpersist()
+        return None
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.log.attempt(batch_id) is not None:
+            return
+        state = self.load_state(batch_id)
+        attempt = new_attempt()
+        batch = batch.persist()
+        try:
+            self.step(batch, state, batch_id, attempt, final=False)
+        finally:
+            batch.unpersist()
+        self.log.commit(batch_id, attempt)
+
+    def output(self) -> DataFrame:
+        if self.roster is not None:
+            return self.read("deliveries", DELIVERY_SCHEMA.__class__(
+                [f for f in DELIVERY_SCHEMA.fields if f.name != "customer"]),
+                partition_by=["customer"]).select(*DELIVERY_COLUMNS)
+        return self.read("fanout", FANOUT_SCHEMA)
+
+    def quarantine(self) -> DataFrame:
+        return self.read("quarantine", FEED_SCHEMA)
+
+
+class RegistryStream(MicroBatchEngine):
+    """Keeps the stored registry current from the feed; emits first-time notices."""
+
+    state_tables = {"registry": REGISTRY_SCHEMA}
+
+    def step(self, batch, state, batch_id, attempt, final):
+        reg = state["registry"]
+        if final:
+            return {}
+        subs, rejects = parse_subscriptions(batch.select("seq", "ts", "line"))
+        self.write(rejects.dropDuplicates(["seq"]), "quarantine", batch_id, attempt)
+        firsts = first_subscriptions(subs)
+        known = reg.select(F.col("tweet_id").alias("_t"), F.col("customer").alias("_c"))
+        notices = firsts.join(known, (firsts["tweet_id"] == known["_t"])
+                              & (firsts["customer"] == known["_c"]), "left_anti")
+        self.write(notices, "notices", batch_id, attempt)
+        return {"registry": merge_registry(reg, registry(subs))}
+
+    def notices(self) -> DataFrame:
+        return self.read("notices", NOTICE_SCHEMA)
+
+    def current(self) -> DataFrame:
+        """The stored registry as of the last committed micro-batch."""
+        last = self.log.last_before(_NEVER)
+        if last is None:
+            return self.spark.createDataFrame([], REGISTRY_SCHEMA)
+        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(
+            state_path(self.work, "registry", *last))

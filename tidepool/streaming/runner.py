@@ -1,0 +1,32 @@
+"""Start a streaming query that feeds a micro-batch engine, and run it to the end of
+the input that has arrived."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidepool.sources.tables import read_feed, read_impressions
+
+
+def run_available(stream: DataFrame, engine, checkpoint: str) -> None:
+    """Process everything that has arrived, in as many micro-batches as the source
+    limits allow, then stop. The checkpoint records the input position, so the next
+    run continues where this one stopped."""
+    q = (stream.writeStream.foreachBatch(engine.process)
+         .option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def impression_stream(spark, folder: str, files_per_batch: int = 1) -> DataFrame:
+    return read_impressions(spark, folder, streaming=True, max_files_per_trigger=files_per_batch)
+
+
+def tagged_inputs(spark, imp_folder: str, feed_folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Both live inputs as one stream, tagged ``kind = 'i'`` (impression) or ``'l'``
+    (feed line); each source keeps its own position in the checkpoint."""
+    imps = impression_stream(spark, imp_folder, files_per_batch).withColumn("kind", F.lit("i"))
+    lines = (read_feed(spark, feed_folder, streaming=True, max_files_per_trigger=files_per_batch)
+             .withColumn("kind", F.lit("l")))
+    return imps.unionByName(lines, allowMissingColumns=True)
