@@ -30,9 +30,9 @@ def top_keys(impressions: DataFrame, k: int = 10, key: str = "tweet_id") -> Data
     """The ``k`` most frequent non-null keys: rank, key, impressions and share of all
     rows with a non-null key. A global top-k (partial top-k per task, then merged);
     the total is a scalar subquery."""
-    counted = impressions.where(F.col(key).isNotNull())
-    counts = counted.groupBy(key).agg(F.count(F.lit(1)).alias("impressions"))
-    total = counted.agg(F.count(F.lit(1))).scalar()
+    counts = (impressions.where(F.col(key).isNotNull())
+              .groupBy(key).agg(F.count(F.lit(1)).alias("impressions")))
+    total = counts.agg(F.sum("impressions")).scalar()
     top = counts.orderBy(F.desc("impressions"), F.asc(key)).limit(k)
     w = Window.orderBy(F.desc("impressions"), F.asc(key))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), key,
@@ -98,7 +98,7 @@ def unknown_subscribers(subscriptions: DataFrame, roster_names: DataFrame,
 
 def late_rows(impressions: DataFrame, lateness_us: int, ts: str = "ts",
               arrival: str = "ingest_ts", seq: str = "seq",
-              bucket_us: int = 1_000_000) -> DataFrame:
+              bucket_us: int = 60_000_000) -> DataFrame:
     """Rows a stream with the given lateness would discard, and by how much.
 
     In arrival order ``(arrival, seq)``, a row's watermark is the greatest ``ts`` among all
@@ -107,7 +107,9 @@ def late_rows(impressions: DataFrame, lateness_us: int, ts: str = "ts",
     The running maximum is computed in two levels so no task sees the whole stream: rows
     are bucketed by arrival time; a small table of per-bucket maxima gives, by a running
     max over buckets, the maximum of everything before each bucket; a window inside each
-    bucket adds the rows before the current one.
+    bucket adds the rows before the current one. The bucket table has one row per
+    ``bucket_us`` of arrival span (a minute by default), whatever the row count, so it is
+    broadcast to the rows.
     """
     b = F.floor(F.unix_micros(F.col(arrival)) / F.lit(bucket_us)).cast("bigint")
     rows = impressions.withColumn("_b", b).withColumn("_t", F.unix_micros(F.col(ts)))
@@ -120,7 +122,7 @@ def late_rows(impressions: DataFrame, lateness_us: int, ts: str = "ts",
     w_in = (Window.partitionBy("_b").orderBy(F.col(arrival), F.col(seq))
             .rowsBetween(Window.unboundedPreceding, -1))
     within = rows.withColumn("_in", F.max("_t").over(w_in))
-    j = within.join(before, within["_b"] == before["_pb"], "left")
+    j = within.join(F.broadcast(before), within["_b"] == before["_pb"], "left")
     hi = F.greatest(F.col("_in"), F.col("_prev"))
     wm = hi - F.lit(lateness_us)
     out = j.withColumn("_wm", wm).where(F.col("_wm").isNotNull() & (F.col("_t") <= F.col("_wm")))

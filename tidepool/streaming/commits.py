@@ -9,6 +9,7 @@ deleted or overwritten.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -20,7 +21,8 @@ from tidepool.session import is_local, local_path
 
 
 class CommitLog:
-    """Small marker files ``<root>/<batch>`` holding the committed attempt id."""
+    """Small marker files ``<root>/<batch>`` holding the committed attempt id, optionally
+    followed by a JSON line of batch metadata (the watermark inputs), committed with it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -32,7 +34,18 @@ class CommitLog:
         return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
     def attempt(self, batch) -> str | None:
-        path = f"{self.root}/{batch}"
+        rec = self.record(batch)
+        return rec[0] if rec else None
+
+    def record(self, batch) -> tuple[str, dict] | None:
+        """``(attempt, metadata)`` of a committed batch, or None."""
+        text = self._read(f"{self.root}/{batch}")
+        if not text:
+            return None
+        head, _, rest = text.partition("\n")
+        return head.strip(), (json.loads(rest) if rest.strip() else {})
+
+    def _read(self, path: str) -> str | None:
         if is_local(path):
             p = local_path(path)
             if not os.path.exists(p):
@@ -44,25 +57,31 @@ class CommitLog:
             return None
         stream = fs.open(jpath)
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-            return (reader.readLine() or "").strip() or None
+            jio = self.spark.sparkContext._jvm.java.io
+            reader = jio.BufferedReader(jio.InputStreamReader(stream))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines).strip() or None
         finally:
             stream.close()
 
-    def commit(self, batch, attempt: str) -> None:
+    def commit(self, batch, attempt: str, meta: dict | None = None) -> None:
         path = f"{self.root}/{batch}"
+        body = attempt + ("\n" + json.dumps(meta) if meta else "")
         if is_local(path):
             p = local_path(path)
             os.makedirs(os.path.dirname(p), exist_ok=True)
             tmp = f"{p}.{attempt}.tmp"
             with open(tmp, "w") as fh:
-                fh.write(attempt)
+                fh.write(body)
             os.replace(tmp, p)  # atomic on one file system
             return
         fs, jpath = self._fs(f"{path}.{attempt}.tmp")
         out = fs.create(jpath, False)
-        out.write(bytearray(attempt.encode()))
+        out.write(bytearray(body.encode()))
         out.close()
         fs.rename(jpath, self._fs(path)[1])
 
@@ -86,6 +105,11 @@ class CommitLog:
         done = [(int(b), a) for b, a in self.batches().items() if b.isdigit() and int(b) < batch_id]
         return max(done) if done else None
 
+    def meta_before(self, batch_id: int) -> dict:
+        """Metadata of the newest committed numbered batch before ``batch_id``."""
+        last = self.last_before(batch_id)
+        return self.record(last[0])[1] if last else {}
+
 
 def new_attempt() -> str:
     return uuid.uuid4().hex[:16]

@@ -47,8 +47,6 @@ REGISTRY_SCHEMA = T.StructType([T.StructField("tweet_id", T.LongType()),
                                 T.StructField("since", T.TimestampType())])
 LINE_SEEN_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
                                  T.StructField("ts", T.TimestampType())])
-META_SCHEMA = T.StructType([T.StructField("max_imp", T.LongType()),
-                            T.StructField("max_line", T.LongType())])
 FANOUT_SCHEMA = T.StructType([T.StructField("customer", T.StringType())]
                              + IMPRESSION_SCHEMA.fields)
 DELIVERY_SCHEMA = T.StructType([T.StructField("customer", T.StringType()),
@@ -86,24 +84,26 @@ class MicroBatchEngine:
     def initial_state(self) -> dict[str, DataFrame]:
         return {n: self.spark.createDataFrame([], s) for n, s in self.state_tables.items()}
 
-    def load_state(self, batch_id: int) -> dict[str, DataFrame]:
+    def load_state(self, batch_id: int) -> dict:
         prev = self.log.last_before(batch_id)
         if prev is None:
-            return self.initial_state()
+            st = self.initial_state()
+            st["_meta"] = {}
+            return st
         b, a = prev
-        return {n: self.spark.read.schema(s).parquet(state_path(self.work, n, b, a))
-                for n, s in self.state_tables.items()}
+        st = {n: self.spark.read.schema(s).parquet(state_path(self.work, n, b, a))
+              for n, s in self.state_tables.items()}
+        st["_meta"] = self.log.record(b)[1]
+        return st
 
-    def save_state(self, state: dict[str, DataFrame], batch, attempt: str) -> None:
+    def save_state(self, state: dict, batch, attempt: str) -> None:
         for n in self.state_tables:
             state[n].write.mode("append").parquet(state_path(self.work, n, batch, attempt))
+        self._pending_meta = state.get("_meta", {})
 
     def meta(self, state) -> tuple[int | None, int | None]:
-        rows = state["meta"].collect()  # one row
-        return (rows[0][0], rows[0][1]) if rows else (None, None)
-
-    def meta_df(self, max_imp, max_line) -> DataFrame:
-        return self.spark.createDataFrame([(max_imp, max_line)], META_SCHEMA)
+        m = state.get("_meta", {})
+        return m.get("max_imp"), m.get("max_line")
 
     # -- outputs ---------------------------------------------------------------
     def write(self, df: DataFrame, name: str, batch, attempt: str,
@@ -128,12 +128,13 @@ class MicroBatchEngine:
         attempt = new_attempt()
         batch = batch.persist()
         try:
+            self._pending_meta = {}
             new_state = self.step(batch, state, batch_id, attempt, final=False)
             if new_state is not None:
                 self.save_state(new_state, batch_id, attempt)
         finally:
             batch.unpersist()
-        self.log.commit(batch_id, attempt)
+        self.log.commit(batch_id, attempt, self._pending_meta)
 
     def finish(self) -> None:
         """End the stream: release everything still held. Runs once."""
@@ -165,35 +166,35 @@ class _DedupeStage:
 
     def run(self, new: DataFrame | None, pending: DataFrame, kept_state: DataFrame,
             max_imp: int | None, final: bool):
-        """Returns (kept rows released now, new pending, new kept state)."""
+        """Returns (kept rows released now, new pending, new kept state, max ts now)."""
         rows = pending
+        cur = None
         if new is not None:
+            cur = new.agg(F.max(_micros())).first()[0]
             if max_imp is not None:  # late rows are discarded
                 new = new.where(_micros() >= F.lit(max_imp - self.lateness))
             rows = pending.unionByName(new)
+        top = max([m for m in (max_imp, cur) if m is not None], default=None)
         if final:
             release, hold = rows, None
             frontier = None
         else:
-            cur = new.agg(F.max(_micros())).first()[0] if new is not None else None
-            top = max([m for m in (max_imp, cur) if m is not None], default=None)
             if top is None:
-                return None, rows, kept_state
+                return None, rows, kept_state, top
             frontier = top - self.lateness
             release = rows.where(_micros() < F.lit(frontier))
             hold = rows.where(_micros() >= F.lit(frontier))
         kept = dedupe(release, self.keys, self.ttl, initial_state=kept_state).persist()
         if final:
-            return kept, None, None
+            return kept, None, None, top
         new_state = dedupe_state(kept, self.keys, self.ttl, _at(frontier), previous=kept_state)
-        return kept, hold, new_state
+        return kept, hold, new_state, top
 
 
 class DedupeStream(MicroBatchEngine):
     """Streaming dedupe: appends kept impressions (table and text lines)."""
 
-    state_tables = {"pending": IMPRESSION_SCHEMA, "kept_state": DEDUPE_STATE_SCHEMA,
-                    "meta": META_SCHEMA}
+    state_tables = {"pending": IMPRESSION_SCHEMA, "kept_state": DEDUPE_STATE_SCHEMA}
 
     def __init__(self, spark, work_dir, keys="tweet_id", ttl=1000,
                  lateness=dt.timedelta(hours=7), initial_state=None, restored_at=None):
@@ -208,8 +209,8 @@ class DedupeStream(MicroBatchEngine):
     def step(self, batch, state, batch_id, attempt, final):
         max_imp, _ = self.meta(state)
         new = batch.select(*IMPRESSION_COLUMNS) if batch is not None else None
-        kept, hold, kstate = self.stage.run(new, state["pending"], state["kept_state"],
-                                            max_imp, final)
+        kept, hold, kstate, top = self.stage.run(new, state["pending"], state["kept_state"],
+                                                 max_imp, final)
         if kept is not None:
             out = kept.select(*IMPRESSION_COLUMNS, impression_text(F.col("tweet_id"))
                               .alias("text"))
@@ -217,9 +218,7 @@ class DedupeStream(MicroBatchEngine):
             self.write(out.select("text"), "text", batch_id, attempt, fmt="text")
         if final:
             return {}
-        cur = batch.agg(F.max(_micros())).first()[0]
-        top = max([m for m in (max_imp, cur) if m is not None], default=None)
-        new_state = {"pending": hold, "kept_state": kstate, "meta": self.meta_df(top, None)}
+        new_state = {"pending": hold, "kept_state": kstate, "_meta": {"max_imp": top}}
         self.save_state(new_state, batch_id, attempt)
         if kept is not None:
             kept.unpersist()
@@ -239,7 +238,7 @@ class FanoutStream(MicroBatchEngine):
 
     state_tables = {"registry": REGISTRY_SCHEMA, "held": IMPRESSION_SCHEMA,
                     "lines_seen": LINE_SEEN_SCHEMA, "pending": IMPRESSION_SCHEMA,
-                    "kept_state": DEDUPE_STATE_SCHEMA, "meta": META_SCHEMA}
+                    "kept_state": DEDUPE_STATE_SCHEMA}
 
     def __init__(self, spark, work_dir, roster: DataFrame | None = None,
                  lateness=dt.timedelta(hours=7), dedupe_ttl=None):
@@ -261,8 +260,8 @@ class FanoutStream(MicroBatchEngine):
         reg = state["registry"]
         if final:
             if self.stage is not None:
-                kept, _, _ = self.stage.run(None, state["pending"], state["kept_state"],
-                                            max_imp, True)
+                kept, _, _, _ = self.stage.run(None, state["pending"], state["kept_state"],
+                                               max_imp, True)
                 self._emit(fan_out(kept, reg), batch_id, attempt)
             return {}
         imps = batch.where(F.col("kind") == "i").select(*IMPRESSION_COLUMNS)
@@ -293,7 +292,7 @@ class FanoutStream(MicroBatchEngine):
         held = state["held"]
         pending, kstate = state["pending"], state["kept_state"]
         if self.stage is not None:
-            fresh, pending, kstate = self.stage.run(imps, pending, kstate, max_imp, False)
+            fresh, pending, kstate, _ = self.stage.run(imps, pending, kstate, max_imp, False)
             if fresh is None:
                 fresh = self.spark.createDataFrame([], IMPRESSION_SCHEMA)
         else:
@@ -323,7 +322,7 @@ class FanoutStream(MicroBatchEngine):
             new_seen = new_seen.where(_micros() >= F.lit(top_line - self.lateness))
         new_state = {"registry": new_reg, "held": new_held, "lines_seen": new_seen,
                      "pending": pending, "kept_state": kstate,
-                     "meta": self.meta_df(top_imp, top_line)}
+                     "_meta": {"max_imp": top_imp, "max_line": top_line}}
         # write the state now, while the batch is cached
         self.save_state(new_state, batch_id, attempt)
         fresh.unpersist()
@@ -337,10 +336,11 @@ class FanoutStream(MicroBatchEngine):
         attempt = new_attempt()
         batch = batch.persist()
         try:
+            self._pending_meta = {}
             self.step(batch, state, batch_id, attempt, final=False)
         finally:
             batch.unpersist()
-        self.log.commit(batch_id, attempt)
+        self.log.commit(batch_id, attempt, self._pending_meta)
 
     def output(self) -> DataFrame:
         if self.roster is not None:
