@@ -76,3 +76,27 @@ def read_deliveries(spark: SparkSession, path: str, customer: str | None = None)
     if customer is not None:
         df = df.where(F.col("customer") == F.lower(F.lit(customer)))
     return df.select(*DELIVERY_COLUMNS)
+
+
+def export_text(df: DataFrame, kind: str, path: str,
+                partition_by: list[str] | None = None) -> DataFrame:
+    """Write rows in their text form, one line each; returns the lines written.
+
+    ``kind``: ``impression`` (needs ``tweet_id``), ``customer`` (``customer``),
+    ``subscription`` (``customer, tweet_id``), ``delivery`` (``customer, tweet_id``) or
+    ``delivery_log`` (``customer, tweet_id``). With ``partition_by`` each value gets its
+    own folder, e.g. one per customer.
+    """
+    from tidepool.functions import text as tx
+    forms = {
+        "impression": lambda: tx.impression_text(F.col("tweet_id")),
+        "customer": lambda: tx.customer_text(F.col("customer")),
+        "subscription": lambda: tx.subscription_text(F.col("customer"), F.col("tweet_id")),
+        "delivery": lambda: tx.delivery_text(F.col("customer"), F.col("tweet_id")),
+        "delivery_log": lambda: tx.delivery_log_text(F.col("customer"), F.col("tweet_id")),
+    }
+    if kind not in forms:
+        raise ValueError(f"unknown text form {kind!r}")
+    lines = df.select(*(partition_by or []), forms[kind]().alias("text"))
+    write_text(lines, path, partition_by=partition_by)
+    return read_text(df.sparkSession, path, partition_by)

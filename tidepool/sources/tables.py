@@ -7,6 +7,7 @@ batch read of the same folder agree and a malformed file fails loudly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 IMPRESSION_SCHEMA = T.StructType([
@@ -55,9 +56,26 @@ def read_impressions(spark: SparkSession, path: str, streaming: bool = False,
 
 
 def read_feed(spark: SparkSession, path: str, streaming: bool = False,
-              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Subscription feed lines: ``seq, ts, line`` as received."""
-    return _read(spark, path, FEED_SCHEMA, streaming, max_files_per_trigger)
+              max_files_per_trigger: int | None = None, format: str = "parquet") -> DataFrame:
+    """Subscription feed lines: ``seq, ts, line`` as received.
+
+    ``format`` is ``parquet`` or ``json`` (records holding ``seq, ts, line``), or ``text``
+    for bare line files: then ``line`` is each line, ``ts`` the file's modification time
+    and ``seq`` is null.
+    """
+    if format == "parquet":
+        return _read(spark, path, FEED_SCHEMA, streaming, max_files_per_trigger)
+    reader = spark.readStream if streaming else spark.read
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if format == "json":
+        return reader.schema(FEED_SCHEMA).json(path)
+    if format == "text":
+        raw = reader.text(path)
+        return raw.select(F.lit(None).cast("bigint").alias("seq"),
+                          F.col("_metadata.file_modification_time").alias("ts"),
+                          F.col("value").alias("line"))
+    raise ValueError("format must be parquet, json or text")
 
 
 def read_roster(spark: SparkSession, path: str) -> DataFrame:
