@@ -68,3 +68,26 @@ def test_late_subscription_reaches_earlier_impression(spark):
     engine.finish()
     got = sorted((r.customer, r.seq, r.route) for r in engine.output().collect())
     assert got == [("google", 1, "customer-google"), ("google", 2, "customer-google")]
+
+
+def test_registry_stream_compacts_and_equals_batch_registry(spark):
+    from tidepool.operators.subscriptions import parse_subscriptions, registry
+    from tidepool.streaming.engines import RegistryStream
+    # made-up feed lines: repeats, case variants, a late line with an older time, a reject
+    lines = [(0, 500, "Google 5"), (1, 600, "apple 5"), (2, 100, "GOOGLE 5"),
+             (3, 700, "Google 6"), (4, 800, "bad"), (5, 50, "apple 5"), (6, 900, "x 7"),
+             (7, 950, "Apple 6"), (8, 20, "google 6")]
+    work = new_run_dir(spark, "test-registry-stream")
+    engine = RegistryStream(spark, work)
+    engine.compact_every = 2
+    for b, chunk in enumerate([lines[0:2], lines[2:4], lines[4:6], lines[6:8], lines[8:]]):
+        df = spark.createDataFrame([(s, at(ms), t) for s, ms, t in chunk], FEED_SCHEMA)
+        engine.process(df, b)
+        engine.process(df, b)  # replay: no effect
+    all_lines = spark.createDataFrame([(s, at(ms), t) for s, ms, t in lines], FEED_SCHEMA)
+    want = sorted(tuple(r) for r in registry(parse_subscriptions(all_lines)[0])
+                  .select("tweet_id", "customer", "since").collect())
+    assert sorted(tuple(r) for r in engine.current().collect()) == want
+    notices = sorted((r.tweet_id, r.customer, r.seq) for r in engine.notices().collect())
+    assert notices == [(5, "apple", 1), (5, "google", 0), (6, "apple", 7), (6, "google", 3),
+                       (7, "x", 6)]

@@ -71,9 +71,17 @@ def _at(us: int):
 
 
 class MicroBatchEngine:
-    """Versioned state tables and committed outputs for one streaming job."""
+    """Versioned state tables and committed outputs for one streaming job.
+
+    Bounded state (rows held until the watermark passes them) is rewritten each
+    micro-batch. The registry, which only grows, is stored as per-batch deltas plus a
+    snapshot compacted every ``compact_every`` batches, so a micro-batch writes only
+    what changed.
+    """
 
     state_tables: dict[str, T.StructType] = {}
+    keeps_registry = False
+    compact_every = 8
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
@@ -89,13 +97,42 @@ class MicroBatchEngine:
         if prev is None:
             st = self.initial_state()
             st["_meta"] = {}
+            if self.keeps_registry:
+                st["registry"] = self.spark.createDataFrame([], REGISTRY_SCHEMA)
             return st
         b, a = prev
         st = {n: self.spark.read.schema(s).parquet(state_path(self.work, n, b, a))
               for n, s in self.state_tables.items()}
         st["_meta"] = self.log.record(b)[1]
+        if self.keeps_registry:
+            st["registry"] = self._load_registry(st["_meta"])
         return st
 
+    def _load_registry(self, meta: dict) -> DataFrame:
+        parts = [self.spark.read.schema(REGISTRY_SCHEMA).parquet(
+            state_path(self.work, name, b, a)) for name, b, a in meta.get("registry", [])]
+        if not parts:
+            return self.spark.createDataFrame([], REGISTRY_SCHEMA)
+        reg = parts[0]
+        for p in parts[1:]:
+            reg = reg.unionByName(p)
+        if len(parts) == 1:
+            return reg
+        return reg.groupBy("tweet_id", "customer").agg(F.min("since").alias("since"))
+
+    def save_registry(self, meta_in: dict, full: DataFrame, delta: DataFrame, batch,
+                      attempt: str) -> list:
+        """Write this batch's registry changes (or a compacted snapshot); returns the
+        list of parts that make up the registry after it."""
+        parts = list(meta_in.get("registry", []))
+        if len(parts) >= self.compact_every:
+            full.write.mode("append").parquet(state_path(self.work, "registry_snapshot",
+                                                         batch, attempt))
+            return [["registry_snapshot", batch, attempt]]
+        delta.write.mode("append").parquet(state_path(self.work, "registry_delta", batch,
+                                                      attempt))
+        return parts + [["registry_delta", batch, attempt]]
+
     def save_state(self, state: dict, batch, attempt: str) -> None:
         for n in self.state_tables:
             state[n].write.mode("append").parquet(state_path(self.work, n, batch, attempt))
@@ -236,9 +273,9 @@ class FanoutStream(MicroBatchEngine):
     ``dedupe_ttl`` impressions are deduplicated first.
     """
 
-    state_tables = {"registry": REGISTRY_SCHEMA, "held": IMPRESSION_SCHEMA,
-                    "lines_seen": LINE_SEEN_SCHEMA, "pending": IMPRESSION_SCHEMA,
-                    "kept_state": DEDUPE_STATE_SCHEMA}
+    state_tables = {"held": IMPRESSION_SCHEMA, "lines_seen": LINE_SEEN_SCHEMA,
+                    "pending": IMPRESSION_SCHEMA, "kept_state": DEDUPE_STATE_SCHEMA}
+    keeps_registry = True
 
     def __init__(self, spark, work_dir, roster: DataFrame | None = None,
                  lateness=dt.timedelta(hours=7), dedupe_ttl=None):
@@ -320,9 +357,12 @@ class FanoutStream(MicroBatchEngine):
         new_seen = seen.unionByName(lines.select("seq", "ts"))
         if top_line is not None:
             new_seen = new_seen.where(_micros() >= F.lit(top_line - self.lateness))
-        new_state = {"registry": new_reg, "held": new_held, "lines_seen": new_seen,
+        parts = self.save_registry(state["_meta"], new_reg,
+                                   delta.select("tweet_id", "customer", "since"),
+                                   batch_id, attempt)
+        new_state = {"held": new_held, "lines_seen": new_seen,
                      "pending": pending, "kept_state": kstate,
-                     "_meta": {"max_imp": top_imp, "max_line": top_line}}
+                     "_meta": {"max_imp": top_imp, "max_line": top_line, "registry": parts}}
         # write the state now, while the batch is cached
         self.save_state(new_state, batch_id, attempt)
         fresh.unpersist()
@@ -356,7 +396,8 @@ class FanoutStream(MicroBatchEngine):
 class RegistryStream(MicroBatchEngine):
     """Keeps the stored registry current from the feed; emits first-time notices."""
 
-    state_tables = {"registry": REGISTRY_SCHEMA}
+    state_tables = {}
+    keeps_registry = True
 
     def step(self, batch, state, batch_id, attempt, final):
         reg = state["registry"]
@@ -369,15 +410,20 @@ class RegistryStream(MicroBatchEngine):
         notices = firsts.join(known, (firsts["tweet_id"] == known["_t"])
                               & (firsts["customer"] == known["_c"]), "left_anti")
         self.write(notices, "notices", batch_id, attempt)
-        return {"registry": merge_registry(reg, registry(subs))}
+        inc = registry(subs)
+        old = reg.select(F.col("tweet_id").alias("_ot"), F.col("customer").alias("_oc"),
+                         F.col("since").alias("_os"))
+        delta = (inc.join(old, (inc["tweet_id"] == old["_ot"]) & (inc["customer"] == old["_oc"]),
+                          "left")
+                 .where(F.col("_os").isNull() | (F.col("since") < F.col("_os")))
+                 .select("tweet_id", "customer", "since"))
+        parts = self.save_registry(state["_meta"], merge_registry(reg, inc), delta,
+                                   batch_id, attempt)
+        return {"_meta": {"registry": parts}}
 
     def notices(self) -> DataFrame:
         return self.read("notices", NOTICE_SCHEMA)
 
     def current(self) -> DataFrame:
         """The stored registry as of the last committed micro-batch."""
-        last = self.log.last_before(_NEVER)
-        if last is None:
-            return self.spark.createDataFrame([], REGISTRY_SCHEMA)
-        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(
-            state_path(self.work, "registry", *last))
+        return self._load_registry(self.log.meta_before(_NEVER))
