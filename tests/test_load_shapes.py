@@ -1,4 +1,4 @@
-"""Load shapes built with spark.range: the original job's traffic, and one unbroken hot key."""
+"""Load shapes built with spark.range: ten keys at ten rows a second, and one unbroken hot key."""
 
 from pyspark.sql import functions as F
 
