@@ -129,3 +129,20 @@ def late_rows(impressions: DataFrame, lateness_us: int, ts: str = "ts",
     return out.select(seq, "tweet_id", ts, arrival,
                       F.timestamp_micros(F.col("_wm")).alias("watermark"),
                       F.floor((F.col("_wm") - F.col("_t")) / 1000).cast("bigint").alias("behind_ms"))
+
+
+def survival_by_period(impressions: DataFrame, kept: DataFrame, unit: str = "hour",
+                       ts: str = "ts", seq: str = "seq") -> DataFrame:
+    """Per period of event time: impressions (distinct seqs), kept, and the share kept.
+
+    ``impressions`` must count once per seq. Two partial aggregations over the period,
+    joined on the (small) period table.
+    """
+    period = F.date_trunc(unit, F.col(ts)).alias(unit)
+    arrived = impressions.groupBy(period).agg(F.count(F.lit(1)).alias("impressions"))
+    k = kept.groupBy(F.date_trunc(unit, F.col(ts)).alias("_p")).agg(
+        F.count(F.lit(1)).alias("kept"))
+    j = arrived.join(k, arrived[unit] == k["_p"], "left")
+    kept_n = F.coalesce(F.col("kept"), F.lit(0))
+    return j.select(unit, F.col("impressions").cast("bigint"), kept_n.cast("bigint").alias("kept"),
+                    (kept_n / F.col("impressions")).cast("double").alias("survival"))
