@@ -91,3 +91,31 @@ def test_registry_stream_compacts_and_equals_batch_registry(spark):
     notices = sorted((r.tweet_id, r.customer, r.seq) for r in engine.notices().collect())
     assert notices == [(5, "apple", 1), (5, "google", 0), (6, "apple", 7), (6, "google", 3),
                        (7, "x", 6)]
+
+
+def test_native_stream_join_equals_batch_fanout(spark):
+    from tidepool.operators.fanout import fan_out
+    from tidepool.operators.subscriptions import parse_subscriptions, registry
+    from tidepool.sources.tables import IMPRESSION_SCHEMA, read_feed, read_impressions
+    from tidepool.streaming.joins import fan_out_stream
+    rows = [(5, 1000 + i * 700, i) for i in range(30)] + [(6, 5000, 100), (7, 9000, 101)]
+    imps = impressions(spark, rows)
+    imps = imps.unionByName(imps.where(F.col("seq") == 3))  # a redelivered copy
+    # made-up feed lines: a repeat, a case variant, and one received after impressions
+    feed = spark.createDataFrame(
+        [(1, at(2000), "Google 5"), (2, at(4000), "GOOGLE 5"), (3, at(500), "apple 6"),
+         (4, at(8000), "x 7"), (5, at(12000), "Apple 5")], FEED_SCHEMA)
+    work = new_run_dir(spark, "test-native-join")
+    stage_slices(imps, ["ingest_ts", "seq"], f"{work}/imp", 3)
+    stage_slices(feed, ["seq"], f"{work}/feed", 3)
+    out = fan_out_stream(
+        read_impressions(spark, f"{work}/imp", streaming=True, max_files_per_trigger=1),
+        read_feed(spark, f"{work}/feed", streaming=True, max_files_per_trigger=1),
+        lateness=dt.timedelta(minutes=1))
+    q = (out.writeStream.format("parquet").option("checkpointLocation", f"{work}/ckpt")
+         .trigger(availableNow=True).start(f"{work}/out"))
+    q.awaitTermination()
+    got = sorted((r.customer, r.seq) for r in spark.read.parquet(f"{work}/out").collect())
+    want = sorted((r.customer, r.seq) for r in fan_out(
+        impressions(spark, rows), registry(parse_subscriptions(feed)[0])).collect())
+    assert got == want
