@@ -284,6 +284,9 @@ class FanoutStream(MicroBatchEngine):
         self.lateness = ttl_micros(lateness)
         self.stage = (_DedupeStage("tweet_id", dedupe_ttl, self.lateness, None, None)
                       if dedupe_ttl is not None else None)
+        if self.stage is None:  # no dedupe: no dedupe state to keep
+            self.state_tables = {k: v for k, v in self.state_tables.items()
+                                 if k not in ("pending", "kept_state")}
 
     def _emit(self, df: DataFrame, batch_id, attempt):
         if self.roster is not None:
@@ -327,7 +330,7 @@ class FanoutStream(MicroBatchEngine):
         new_reg = merge_registry(reg, inc).persist()
         # impressions: new ones (after dedupe, if any) match the whole registry now
         held = state["held"]
-        pending, kstate = state["pending"], state["kept_state"]
+        pending, kstate = state.get("pending"), state.get("kept_state")
         if self.stage is not None:
             fresh, pending, kstate, _ = self.stage.run(imps, pending, kstate, max_imp, False)
             if fresh is None:
