@@ -49,13 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session. If it is unset, a private folder is
-    created and set, which is only suitable for local runs.
+    created and set in local mode; on a cluster that is an error, since a machine-local
+    folder would not survive the loss of the machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage; "
+                             "jobs keep their tables and checkpoints there")
         root = tempfile.mkdtemp(prefix="tidepool-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

@@ -8,7 +8,7 @@ import time
 
 from pyspark.sql import DataFrame
 
-from tidepool.session import is_local, local_path
+from tidepool.session import is_local, local_path, path_exists
 
 
 def _set_times(spark, files: list[str], start_ms: int) -> None:
@@ -42,14 +42,10 @@ def stage_slices(df: DataFrame, order: list[str], dest: str, slices: int,
     ``order``, with modification times rising in that order (range partitioning, so no
     task sees the whole table). Returns the next free modification time, in ms."""
     spark = df.sparkSession
-    before = set(_list_parts(spark, dest)) if _exists(dest) else set()
+    before = set(_list_parts(spark, dest)) if path_exists(spark, dest) else set()
     (df.repartitionByRange(slices, *order).sortWithinPartitions(*order)
        .write.mode("append").parquet(dest))
     staged = sorted(f for f in _list_parts(spark, dest) if f not in before)
     start = start_ms if start_ms is not None else int(time.time() * 1000) - 10_000_000
     _set_times(spark, staged, start)
     return start + len(staged) * 1000
-
-
-def _exists(path: str) -> bool:
-    return not is_local(path) or os.path.exists(local_path(path))
