@@ -45,3 +45,14 @@ def test_route_and_selection(spark):
     d = with_route(fan_out(imps, keep_known(registry(subs), roster)))
     assert {r.route for r in d.collect()} == {"customer-google", "customer-apple"}
     assert pairs(select_route(d, "GOOGLE")) == [("google", 2), ("google", 3)]
+
+
+def test_delivery_job_resumes_from_committed_stages(spark):
+    from tidepool.plans.delivery_jobs import deliver
+    from tidepool.session import new_run_dir
+    imps, lines, roster = scenario(spark)
+    out = new_run_dir(spark, "test-deliver")
+    first = pairs(deliver(imps, lines, roster, out, ttl=1000))
+    # a rerun over the same folder reuses the committed tables instead of writing again
+    again = pairs(deliver(imps, lines, roster, out, ttl=1000))
+    assert first == again == [("apple", 3), ("google", 3)]
