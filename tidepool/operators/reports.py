@@ -146,3 +146,30 @@ def survival_by_period(impressions: DataFrame, kept: DataFrame, unit: str = "hou
     kept_n = F.coalesce(F.col("kept"), F.lit(0))
     return j.select(unit, F.col("impressions").cast("bigint"), kept_n.cast("bigint").alias("kept"),
                     (kept_n / F.col("impressions")).cast("double").alias("survival"))
+
+
+def out_of_order_lines(lines: DataFrame, seq: str = "seq", ts: str = "ts",
+                       bucket_rows: int = 100_000) -> DataFrame:
+    """Feed lines received out of order: in arrival (``seq``) order, lines whose ``ts`` is
+    older than the greatest ``ts`` of the lines before them, with that greatest ``ts``
+    and the gap in milliseconds. The gap sizes the lateness a feed stream needs.
+
+    The running maximum is two-level, as in ``late_rows``: buckets of ``bucket_rows``
+    consecutive seqs, a running max over the small bucket table (broadcast back), and a
+    window inside each bucket.
+    """
+    rows = (lines.where(F.col(seq).isNotNull())
+            .withColumn("_b", F.floor(F.col(seq) / F.lit(bucket_rows)).cast("bigint"))
+            .withColumn("_t", F.unix_micros(F.col(ts))))
+    per_bucket = rows.groupBy("_b").agg(F.max("_t").alias("_bm"))
+    before = per_bucket.select(
+        F.col("_b").alias("_pb"),
+        F.max("_bm").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_prev"))
+    w_in = Window.partitionBy("_b").orderBy(F.col(seq)).rowsBetween(Window.unboundedPreceding, -1)
+    within = rows.withColumn("_in", F.max("_t").over(w_in))
+    j = within.join(F.broadcast(before), within["_b"] == before["_pb"], "left")
+    hi = F.greatest(F.col("_in"), F.col("_prev"))
+    out = j.withColumn("_hi", hi).where(F.col("_t") < F.col("_hi"))
+    return out.select(seq, ts, F.timestamp_micros(F.col("_hi")).alias("newest_before"),
+                      F.floor((F.col("_hi") - F.col("_t")) / 1000).cast("bigint").alias("behind_ms"))
