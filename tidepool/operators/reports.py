@@ -6,7 +6,7 @@ one partial row per task before the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -96,9 +96,24 @@ def unknown_subscribers(subscriptions: DataFrame, roster_names: DataFrame,
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 
 
+BUCKET_ROWS = 1_000_000  # rows per bucket of the two-level running max
+
+
+def _bucket_width(df: DataFrame, col: Column, rows_per_bucket: int) -> int:
+    """Width of equal buckets over ``col`` so that buckets hold about ``rows_per_bucket``
+    rows, and there are at least four per core. One row of statistics reaches the
+    driver; the bucket table then has a known bound, max(4 x cores, rows / bucket)."""
+    n, lo, hi = df.agg(F.count(F.lit(1)), F.min(col), F.max(col)).first()
+    if not n:
+        return 1
+    buckets = max(4 * df.sparkSession.sparkContext.defaultParallelism,
+                  -(-n // rows_per_bucket))
+    return max(1, -(-(int(hi) - int(lo) + 1) // buckets))
+
+
 def late_rows(impressions: DataFrame, lateness_us: int, ts: str = "ts",
               arrival: str = "ingest_ts", seq: str = "seq",
-              bucket_us: int = 60_000_000) -> DataFrame:
+              bucket_us: int | None = None) -> DataFrame:
     """Rows a stream with the given lateness would discard, and by how much.
 
     In arrival order ``(arrival, seq)``, a row's watermark is the greatest ``ts`` among all
@@ -149,17 +164,19 @@ def survival_by_period(impressions: DataFrame, kept: DataFrame, unit: str = "hou
 
 
 def out_of_order_lines(lines: DataFrame, seq: str = "seq", ts: str = "ts",
-                       bucket_rows: int = 100_000) -> DataFrame:
+                       bucket_seqs: int | None = None) -> DataFrame:
     """Feed lines received out of order: in arrival (``seq``) order, lines whose ``ts`` is
     older than the greatest ``ts`` of the lines before them, with that greatest ``ts``
     and the gap in milliseconds. The gap sizes the lateness a feed stream needs.
 
-    The running maximum is two-level, as in ``late_rows``: buckets of ``bucket_rows``
-    consecutive seqs, a running max over the small bucket table (broadcast back), and a
-    window inside each bucket.
+    The running maximum is two-level, as in ``late_rows``: buckets of consecutive seqs
+    sized from the row count, a running max over the small bucket table (broadcast
+    back), and a window inside each bucket.
     """
-    rows = (lines.where(F.col(seq).isNotNull())
-            .withColumn("_b", F.floor(F.col(seq) / F.lit(bucket_rows)).cast("bigint"))
+    present = lines.where(F.col(seq).isNotNull())
+    width = bucket_seqs or _bucket_width(present, F.col(seq), BUCKET_ROWS)
+    rows = (present
+            .withColumn("_b", F.floor(F.col(seq) / F.lit(width)).cast("bigint"))
             .withColumn("_t", F.unix_micros(F.col(ts))))
     per_bucket = rows.groupBy("_b").agg(F.max("_t").alias("_bm"))
     before = per_bucket.select(
