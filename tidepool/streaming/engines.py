@@ -52,6 +52,8 @@ FANOUT_SCHEMA = T.StructType([T.StructField("customer", T.StringType())]
 DELIVERY_SCHEMA = T.StructType([T.StructField("customer", T.StringType()),
                                 T.StructField("route", T.StringType())]
                                + IMPRESSION_SCHEMA.fields)
+# delivery files hold every column but the customer, which is the folder
+DELIVERY_DATA_SCHEMA = T.StructType([f for f in DELIVERY_SCHEMA.fields if f.name != "customer"])
 KEPT_SCHEMA = T.StructType(IMPRESSION_SCHEMA.fields + [T.StructField("text", T.StringType())])
 NOTICE_SCHEMA = T.StructType([T.StructField("tweet_id", T.LongType()),
                               T.StructField("customer", T.StringType()),
@@ -387,9 +389,8 @@ class FanoutStream(MicroBatchEngine):
 
     def output(self) -> DataFrame:
         if self.roster is not None:
-            return self.read("deliveries", DELIVERY_SCHEMA.__class__(
-                [f for f in DELIVERY_SCHEMA.fields if f.name != "customer"]),
-                partition_by=["customer"]).select(*DELIVERY_COLUMNS)
+            return self.read("deliveries", DELIVERY_DATA_SCHEMA,
+                             partition_by=["customer"]).select(*DELIVERY_COLUMNS)
         return self.read("fanout", FANOUT_SCHEMA)
 
     def quarantine(self) -> DataFrame:
