@@ -61,10 +61,12 @@ def _dedupe_stream(spark, data_dir, lateness=LATENESS, stop_at=None) -> DataFram
 
 
 def dedupe_job_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dedupe job on a live impression stream (seven hours of lateness)."""
     return _dedupe_stream(spark, data_dir)
 
 
 def resume_dedupe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming dedupe stopped midway and resumed from its checkpoint."""
     return _dedupe_stream(spark, data_dir, stop_at=STOP_AT)
 
 
@@ -117,22 +119,27 @@ def _fanout_stream(spark, data_dir, roster: bool, dedupe_ttl=None, stop_at=None,
 
 
 def fanout_impressions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fan-out of the live impression stream to subscribers from the live feed."""
     return _fanout_stream(spark, data_dir, roster=False)
 
 
 def delivery_job_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery job on live impressions and a live feed."""
     return _fanout_stream(spark, data_dir, roster=True)
 
 
 def deduped_delivery_job_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deduplicated delivery job on live inputs."""
     return _fanout_stream(spark, data_dir, roster=True, dedupe_ttl=inputs.TTL_MS)
 
 
 def resume_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming delivery job stopped midway and resumed from its checkpoint."""
     return _fanout_stream(spark, data_dir, roster=True, stop_at=STOP_AT)
 
 
 def resume_deduped_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streaming deduplicated delivery job stopped midway and resumed."""
     return _fanout_stream(spark, data_dir, roster=True, dedupe_ttl=inputs.TTL_MS,
                           stop_at=STOP_AT)
 
@@ -148,10 +155,12 @@ def _registry_stream(spark, data_dir) -> RegistryStream:
 
 
 def activation_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A notice the first time a customer subscribes to a tweet, once per pair."""
     return _registry_stream(spark, data_dir).notices()
 
 
 def subscription_registry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored registry kept current from the live feed."""
     return _registry_stream(spark, data_dir).current().select(*REGISTRY_COLUMNS)
 
 
