@@ -3,6 +3,8 @@ subscriptions, replays and restarts."""
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from helpers import at, impressions, kept_seqs, model_dedupe
@@ -26,14 +28,15 @@ def _arrivals(spark, rows, delays):
               .drop("delay"))
 
 
-def test_dedupe_stream_equals_batch_under_disorder(spark):
+@pytest.mark.parametrize("slices", [2, 6])
+def test_dedupe_stream_equals_batch_under_disorder(spark, slices):
     rows = [(i % 3, i * 400, i) for i in range(60)]
     delays = [(i * 7919) % 3000 for i in range(60)]  # up to 3 s late, lateness 5 s
     df = _arrivals(spark, rows, delays)
     df = df.unionByName(df.where(F.col("seq") % 10 == 0))  # redelivered copies
     work = new_run_dir(spark, "test-dedupe-stream")
     src = f"{work}/in"
-    stage_slices(df, ["ingest_ts", "seq"], src, 6)
+    stage_slices(df, ["ingest_ts", "seq"], src, slices)
     run_available(impression_stream(spark, src), DedupeStream(spark, work, lateness=LATE),
                   f"{work}/ckpt")
     engine = DedupeStream(spark, work, lateness=LATE)
