@@ -46,3 +46,17 @@ def test_stream_state_forgets_expired_keys(spark):
     state = engine.load_state(3)
     assert [r.tweet_id for r in state["kept_state"].collect()] in ([], [1])
     assert state["pending"].count() == 1  # only rows inside the lateness are held
+
+
+def test_day_filter_reaches_the_scan(spark, data_root):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+    day = dt.datetime(2026, 2, 3)
+    imp = inputs.impressions(spark, os.path.join(data_root, "sf0.001"))
+    rows = imp.where((F.col("ts") >= F.lit(day.isoformat(" ")).cast("timestamp"))
+                     & (F.col("ts") < F.lit((day + dt.timedelta(days=1)).isoformat(" "))
+                        .cast("timestamp")))
+    rows.collect()
+    scan = [line for line in plan(rows).split("\n") if "FileScan" in line][0]
+    assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in scan

@@ -287,7 +287,8 @@ def dedupe(df: DataFrame, keys, ttl, ts: str = "ts", seq: str = "seq",
     ``chunk_rows`` (default: session setting ``tidepool.dedupe.chunkRows`` or one
     million) is the size above which a key is cut into time chunks; at most
     ``max_hot_keys`` of the largest keys are cut, which bounds the broadcast table of
-    hot keys.
+    hot keys. Finding them runs one small job (a grouped count with a top-k) when this
+    function is called; the rest of the plan is lazy.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     ttl_us = ttl_micros(ttl)
