@@ -130,3 +130,10 @@ def test_matches_row_by_row_model(spark, rows, chunk):
     assert got == model_dedupe(rows, 1000)
     # idempotent: running the rule on its own output changes nothing
     assert kept_seqs(dedupe(out, "tweet_id", 1000, chunk_rows=chunk)) == got
+
+
+def test_float_keys_group_nan_and_null(spark):
+    rows = [(float("nan"), at(0), 1), (float("nan"), at(500), 2), (None, at(0), 3),
+            (None, at(10), 4), (1.5, at(0), 5), (1.5, at(2000), 6)]
+    df = spark.createDataFrame(rows, "k double, ts timestamp, seq bigint")
+    assert kept_seqs(dedupe(df, "k", 1000)) == [1, 3, 5, 6]

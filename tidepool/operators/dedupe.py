@@ -85,7 +85,10 @@ def _same_as_previous(col: pa.Array) -> np.ndarray:
     p = col.slice(0, len(col) - 1)
     eq = pc.fill_null(pc.equal(a, p), False)
     both = pc.and_(pc.is_null(a), pc.is_null(p))
-    return pc.or_(eq, both).to_numpy(zero_copy_only=False)
+    same = pc.or_(eq, both)
+    if pa.types.is_floating(col.type):  # Spark groups NaN keys together
+        same = pc.or_(same, pc.fill_null(pc.and_(pc.is_nan(a), pc.is_nan(p)), False))
+    return same.to_numpy(zero_copy_only=False)
 
 
 def _walk(adj: np.ndarray, ttl: int, starts: np.ndarray, ends: np.ndarray) -> list[int]:
