@@ -122,3 +122,24 @@ def test_native_stream_join_equals_batch_fanout(spark):
     want = sorted((r.customer, r.seq) for r in fan_out(
         impressions(spark, rows), registry(parse_subscriptions(feed)[0])).collect())
     assert got == want
+
+
+def test_short_lateness_discards_late_rows_then_dedupes(spark):
+    # made-up arrival batches; some rows arrive far behind the newest time already seen
+    batches = [
+        [(1, 0, 1), (2, 100, 2), (1, 1500, 3)],
+        [(1, 60_000, 4), (2, 900, 5), (1, 2200, 6)],     # 900 and 2200 are behind by > 10 s
+        [(2, 61_000, 7), (1, 60_500, 8), (1, 59_000, 9)],  # 59_000 is within the lateness
+    ]
+    lateness_ms = 10_000
+    work = new_run_dir(spark, "test-short-lateness")
+    engine = DedupeStream(spark, work, lateness=dt.timedelta(milliseconds=lateness_ms))
+    kept_rows, newest = [], None
+    for b, rows in enumerate(batches):
+        engine.process(impressions(spark, rows), b)
+        on_time = [r for r in rows if newest is None or r[1] >= newest - lateness_ms]
+        kept_rows += on_time
+        newest = max([newest or 0] + [r[1] for r in rows])
+    engine.finish()
+    assert kept_seqs(engine.output()) == model_dedupe(kept_rows, 1000)
+    assert 5 not in kept_seqs(engine.output()) and 6 not in kept_seqs(engine.output())
