@@ -96,15 +96,19 @@ def test_hot_key_chunks_match_unsplit(spark):
     df = impressions(spark, rows)
     want = model_dedupe(rows, 1000)
     for chunk in (10, 37, 1000):
-        assert kept_seqs(dedupe(df, "tweet_id", 1000, chunk_rows=chunk)) == want
+        for fold in (1, 3, 1024):
+            got = dedupe(df, "tweet_id", 1000, chunk_rows=chunk, fold_group=fold)
+            assert kept_seqs(got) == want
 
 
 def test_hot_key_chunks_with_restored_state(spark):
     rows = [(1, 200 + i * 450, i) for i in range(300)]
     state = spark.createDataFrame([(1, at(0))], DEDUPE_STATE_SCHEMA)
     want = model_dedupe(rows, 1000, {1: 0})
-    got = dedupe(impressions(spark, rows), "tweet_id", 1000, initial_state=state, chunk_rows=16)
-    assert kept_seqs(got) == want
+    for fold in (2, 1024):
+        got = dedupe(impressions(spark, rows), "tweet_id", 1000, initial_state=state,
+                     chunk_rows=16, fold_group=fold)
+        assert kept_seqs(got) == want
 
 
 def test_compound_key(spark):
@@ -120,12 +124,12 @@ row_lists = st.lists(
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=row_lists, chunk=st.sampled_from([2, 5, 1_000_000]))
-def test_matches_row_by_row_model(spark, rows, chunk):
+@given(rows=row_lists, chunk=st.sampled_from([2, 5, 1_000_000]), fold=st.sampled_from([1, 2, 1024]))
+def test_matches_row_by_row_model(spark, rows, chunk, fold):
     # rows repeating a seq must be copies: make them equal to the first occurrence
     first = {}
     rows = [first.setdefault(seq, (k, ms, seq)) for k, ms, seq in rows]
-    out = dedupe(impressions(spark, rows), "tweet_id", 1000, chunk_rows=chunk)
+    out = dedupe(impressions(spark, rows), "tweet_id", 1000, chunk_rows=chunk, fold_group=fold)
     got = kept_seqs(out)
     assert got == model_dedupe(rows, 1000)
     # idempotent: running the rule on its own output changes nothing

@@ -44,9 +44,11 @@ _B = "_dd_b"      # chunk number within its key (0 for keys that are not hot)
 _S = "_dd_seed"   # 1 on a seed row that carries the entry state of a chunk
 _T0 = "_dd_t0"    # first event time of a hot key
 _W = "_dd_w"      # chunk width of a hot key, microseconds
+_G = "_dd_g"      # run of consecutive chunks folded together
 
 DEFAULT_CHUNK_ROWS = 1_000_000
 DEFAULT_MAX_HOT_KEYS = 20_000
+DEFAULT_FOLD_GROUP = 1024
 
 
 def ttl_micros(ttl) -> int:
@@ -264,6 +266,66 @@ def _resolve_entries(ttl: int, keys: list[str]):
     return fn
 
 
+def _apply_step(fresh: int, bounds, ends, last, ttl: int):
+    """Exit state of a chunk (or run of chunks) entered with last kept time ``last``."""
+    if last is None:
+        return int(fresh)
+    j = int(np.searchsorted(np.asarray(bounds, dtype=np.int64), last + ttl, side="left"))
+    return int(ends[j]) if j < len(bounds) else last
+
+
+def _compose_group(ttl: int, keys: list[str], group: str):
+    """Compose the step functions of consecutive chunks into one function.
+
+    Applying chunk 1 then chunk 2 maps each piece of chunk 1 to chunk 2 applied to its
+    exit time; the range where chunk 1 passes the state through unchanged takes chunk
+    2's own pieces beyond chunk 1's. The result has the same form as a single chunk's.
+    """
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(_B)
+        fresh, bounds, ends = None, None, None
+        for b_list, e_list in zip(pdf["bounds"].tolist(), pdf["ends"].tolist()):
+            b2 = [int(x) for x in b_list]
+            e2 = [int(x) for x in e_list]
+            if fresh is None:
+                fresh, bounds, ends = e2[0], b2, e2
+                continue
+            fresh = _apply_step(e2[0], b2, e2, fresh, ttl)
+            new_ends = [_apply_step(e2[0], b2, e2, e, ttl) for e in ends]
+            tail = [(bb, ee) for bb, ee in zip(b2, e2) if bb > bounds[-1]]
+            bounds = bounds + [bb for bb, _ in tail]
+            ends = new_ends + [ee for _, ee in tail]
+            keep = [i for i in range(len(ends)) if i == len(ends) - 1 or ends[i] != ends[i + 1]]
+            bounds = [bounds[i] for i in keep]
+            ends = [ends[i] for i in keep]
+        row = {k: [pdf[k].iloc[0]] for k in keys}
+        row[group] = [int(pdf[group].iloc[0])]
+        row["fresh"] = [int(fresh)]
+        row["bounds"] = [bounds]
+        row["ends"] = [ends]
+        return pd.DataFrame(row)
+    return fn
+
+
+def _fold_groups(ttl: int, keys: list[str], group: str):
+    """Fold a key's composed group functions in order: the entry state of each group."""
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(group)
+        init = pdf["_init"].iloc[0]
+        last = None if pd.isna(init) else int(init)
+        gs, entries = [], []
+        for g, fresh, bounds, ends in zip(pdf[group].tolist(), pdf["fresh"].tolist(),
+                                          pdf["bounds"].tolist(), pdf["ends"].tolist()):
+            gs.append(int(g))
+            entries.append(last)
+            last = _apply_step(fresh, bounds, ends, last, ttl)
+        res = {k: [pdf[k].iloc[0]] * len(gs) for k in keys}
+        res[group] = gs
+        res["_init"] = pd.array(entries, dtype="Int64")
+        return pd.DataFrame(res)
+    return fn
+
+
 # ---------------------------------------------------------------------------------------
 # The operator
 
@@ -276,7 +338,8 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], rkeys: lis
 def dedupe(df: DataFrame, keys, ttl, ts: str = "ts", seq: str = "seq",
            initial_state: DataFrame | None = None, state_ts: str = "last_kept",
            restored_at: dt.datetime | str | None = None,
-           chunk_rows: int | None = None, max_hot_keys: int | None = None) -> DataFrame:
+           chunk_rows: int | None = None, max_hot_keys: int | None = None,
+           fold_group: int = DEFAULT_FOLD_GROUP) -> DataFrame:
     """Keep the rows of ``df`` that survive the time-limited dedupe; columns unchanged.
 
     ``keys``: key column name(s). ``ttl``: a ``timedelta`` or milliseconds; zero keeps
@@ -290,7 +353,8 @@ def dedupe(df: DataFrame, keys, ttl, ts: str = "ts", seq: str = "seq",
     ``chunk_rows`` (default: session setting ``tidepool.dedupe.chunkRows`` or one
     million) is the size above which a key is cut into time chunks; at most
     ``max_hot_keys`` of the largest keys are cut, which bounds the broadcast table of
-    hot keys. Finding them runs one small job (a grouped count with a top-k) when this
+    hot keys. ``fold_group`` chunks are folded together at the first level of the
+    chunk-state resolution. Finding hot keys runs one small job (a grouped count with a top-k) when this
     function is called; the rest of the plan is lazy.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
@@ -352,17 +416,37 @@ def dedupe(df: DataFrame, keys, ttl, ts: str = "ts", seq: str = "seq",
                      .select(*keys, _B, _T, _Q, _T0, _W)
                      .groupBy(*keys, _B)
                      .applyInPandas(_summarize_chunk(ttl_us, keys), summary_schema))
+        # Two-level fold, so no task holds all of a key's chunks: compose runs of
+        # fold_group consecutive chunks, fold the composed functions per key, then
+        # resolve the chunks of each run from its entry state.
+        summaries = summaries.withColumn(_G, F.floor(F.col(_B) / F.lit(fold_group))
+                                         .cast("bigint")).persist()
+        key_fields = [out_schema[k] for k in keys]
+        composed = summaries.groupBy(*keys, _G).applyInPandas(
+            _compose_group(ttl_us, keys, _G),
+            T.StructType(key_fields + [T.StructField(_G, T.LongType()),
+                                       T.StructField("fresh", T.LongType()),
+                                       T.StructField("bounds", T.ArrayType(T.LongType())),
+                                       T.StructField("ends", T.ArrayType(T.LongType()))]))
         if init is not None:
             ik = [f"_dd_ik{i}" for i in range(len(keys))]
             init_r = init.select(*[F.col(k).alias(x) for k, x in zip(keys, ik)], "_init")
-            summaries = (summaries.join(init_r, _null_safe_on(summaries, init_r, keys, ik),
-                                        "left").drop(*ik))
+            composed = (composed.join(init_r, _null_safe_on(composed, init_r, keys, ik),
+                                      "left").drop(*ik))
         else:
-            summaries = summaries.withColumn("_init", F.lit(None).cast("bigint"))
-        entry_schema = T.StructType([out_schema[k] for k in keys]
-                                    + [T.StructField(_B, T.LongType()),
-                                       T.StructField(_T, T.LongType())])
-        chunk_seeds = summaries.groupBy(*keys).applyInPandas(
+            composed = composed.withColumn("_init", F.lit(None).cast("bigint"))
+        group_entries = composed.groupBy(*keys).applyInPandas(
+            _fold_groups(ttl_us, keys, _G),
+            T.StructType(key_fields + [T.StructField(_G, T.LongType()),
+                                       T.StructField("_init", T.LongType())]))
+        gk = [f"_dd_gk{i}" for i in range(len(keys))]
+        ge = group_entries.select(*[F.col(k).alias(x) for k, x in zip(keys, gk)],
+                                  F.col(_G).alias("_dd_gg"), "_init")
+        on = _null_safe_on(summaries, ge, keys, gk) & (summaries[_G] == ge["_dd_gg"])
+        with_entry = summaries.join(ge, on, "left").drop(*gk, "_dd_gg")
+        entry_schema = T.StructType(key_fields + [T.StructField(_B, T.LongType()),
+                                                  T.StructField(_T, T.LongType())])
+        chunk_seeds = with_entry.groupBy(*keys, _G).applyInPandas(
             _resolve_entries(ttl_us, keys), entry_schema)
         seeds = chunk_seeds if seeds is None else seeds.unionByName(chunk_seeds)
 
