@@ -143,3 +143,18 @@ def test_short_lateness_discards_late_rows_then_dedupes(spark):
     engine.finish()
     assert kept_seqs(engine.output()) == model_dedupe(kept_rows, 1000)
     assert 5 not in kept_seqs(engine.output()) and 6 not in kept_seqs(engine.output())
+
+
+def test_crashed_attempt_stays_invisible(spark):
+    rows = [(1, i * 700, i) for i in range(10)]
+    work = new_run_dir(spark, "test-crash")
+    engine = DedupeStream(spark, work, lateness=LATE)
+    batch = impressions(spark, rows)
+    # an attempt that wrote output and then died before committing
+    junk = batch.select(*batch.columns, F.lit("junk").alias("text"))
+    engine.write(junk, "kept", 0, "crashed-attempt")
+    engine.process(batch, 0)
+    engine.finish()
+    out = engine.output()
+    assert kept_seqs(out) == model_dedupe(rows, 1000)
+    assert out.where(F.col("text") == "junk").count() == 0
