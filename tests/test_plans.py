@@ -4,7 +4,7 @@ and bounded streaming state."""
 import datetime as dt
 import os
 
-from helpers import at, impressions
+from helpers import impressions
 from tidepool.operators.dedupe import dedupe
 from tidepool.plans import delivery_jobs, inputs
 from tidepool.session import new_run_dir
@@ -49,8 +49,6 @@ def test_stream_state_forgets_expired_keys(spark):
 
 
 def test_day_filter_reaches_the_scan(spark, data_root):
-    import datetime as dt
-
     from pyspark.sql import functions as F
     day = dt.datetime(2026, 2, 3)
     imp = inputs.impressions(spark, os.path.join(data_root, "sf0.001"))

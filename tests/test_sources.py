@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from helpers import at
 from tidepool.session import new_run_dir

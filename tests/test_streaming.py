@@ -12,7 +12,7 @@ from tidepool.session import new_run_dir
 from tidepool.sources.replay import stage_slices
 from tidepool.sources.tables import FEED_SCHEMA, ROSTER_SCHEMA
 from tidepool.streaming.engines import DedupeStream, FanoutStream
-from tidepool.streaming.runner import impression_stream, run_available, tagged_inputs
+from tidepool.streaming.runner import impression_stream, run_available
 
 LATE = dt.timedelta(seconds=5)
 
@@ -99,7 +99,7 @@ def test_registry_stream_compacts_and_equals_batch_registry(spark):
 def test_native_stream_join_equals_batch_fanout(spark):
     from tidepool.operators.fanout import fan_out
     from tidepool.operators.subscriptions import parse_subscriptions, registry
-    from tidepool.sources.tables import IMPRESSION_SCHEMA, read_feed, read_impressions
+    from tidepool.sources.tables import read_feed, read_impressions
     from tidepool.streaming.joins import fan_out_stream
     rows = [(5, 1000 + i * 700, i) for i in range(30)] + [(6, 5000, 100), (7, 9000, 101)]
     imps = impressions(spark, rows)
