@@ -141,3 +141,21 @@ def test_float_keys_group_nan_and_null(spark):
             (None, at(10), 4), (1.5, at(0), 5), (1.5, at(2000), 6)]
     df = spark.createDataFrame(rows, "k double, ts timestamp, seq bigint")
     assert kept_seqs(dedupe(df, "k", 1000)) == [1, 3, 5, 6]
+
+
+@pytest.mark.parametrize("batch_rows,partitions", [(7, 3), (1, 5), (64, 1)])
+def test_independent_of_arrow_batches_and_partitions(spark, batch_rows, partitions):
+    rows = [(i % 4 if i % 9 else None, (i * 377) % 9000, i) for i in range(400)]
+    rows += rows[:40]  # redelivered copies
+    old = {k: spark.conf.get(k) for k in ("spark.sql.execution.arrow.maxRecordsPerBatch",
+                                          "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        want = model_dedupe(rows, 1000)
+        df = impressions(spark, rows)
+        assert kept_seqs(dedupe(df, "tweet_id", 1000)) == want
+        assert kept_seqs(dedupe(df, "tweet_id", 1000, chunk_rows=20, fold_group=2)) == want
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
