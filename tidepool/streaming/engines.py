@@ -231,14 +231,19 @@ class _DedupeStage:
 
 
 class DedupeStream(MicroBatchEngine):
-    """Streaming dedupe: appends kept impressions (table and text lines)."""
+    """Streaming dedupe per tweet: appends kept impressions (table and text lines).
+
+    ``initial_state`` (``tweet_id, last_kept``) seeds the suppression, as a batch backfill
+    or an earlier run left it; a null ``last_kept`` counts as kept at ``restored_at``.
+    """
 
     state_tables = {"pending": IMPRESSION_SCHEMA, "kept_state": DEDUPE_STATE_SCHEMA}
 
-    def __init__(self, spark, work_dir, keys="tweet_id", ttl=1000,
-                 lateness=dt.timedelta(hours=7), initial_state=None, restored_at=None):
+    def __init__(self, spark, work_dir, ttl=1000, lateness=dt.timedelta(hours=7),
+                 initial_state=None, restored_at=None):
         super().__init__(spark, work_dir)
-        self.stage = _DedupeStage(keys, ttl, ttl_micros(lateness), initial_state, restored_at)
+        self.stage = _DedupeStage("tweet_id", ttl, ttl_micros(lateness), initial_state,
+                                  restored_at)
 
     def initial_state(self):
         st = super().initial_state()
