@@ -16,8 +16,10 @@ alone. Keys with more than ``chunk_rows`` rows are cut into time chunks of about
 A chunk's result depends on what came before it only through one value, the last kept
 time entering it. A first, narrow pass (key, time and seq only, hot keys only) reduces
 every hot chunk to a small step function "entry state -> exit state"; folding these
-functions per key in chunk order gives each chunk its entry state. The final scan then
-starts every chunk from that state, seeded by an extra row sorted ahead of the chunk.
+functions per key in chunk order gives each chunk its entry state. The fold is two-level
+(runs of consecutive chunks are composed in parallel, then folded per key, then resolved
+run by run), so no task holds all of a key's chunks. The final scan then starts every
+chunk from that state, seeded by an extra row sorted ahead of the chunk.
 
 The same seeding carries a restored state (``initial_state``) into the first chunk of
 each key, which is how a run continues from the state a previous run saved.
