@@ -101,7 +101,15 @@ class CommitLog:
         return {n: self.attempt(n) for n in names}
 
     def last_before(self, batch_id: int) -> tuple[int, str] | None:
-        """The newest committed numbered batch before ``batch_id``."""
+        """The newest committed numbered batch before ``batch_id``.
+
+        Micro-batch ids are consecutive, so the previous id is tried first and the log is
+        listed only when it is missing (the first batch, or the end of a stream).
+        """
+        if 0 < batch_id < (1 << 62):
+            prev = self.attempt(batch_id - 1)
+            if prev is not None:
+                return batch_id - 1, prev
         done = [(int(b), a) for b, a in self.batches().items() if b.isdigit() and int(b) < batch_id]
         return max(done) if done else None
 
