@@ -158,3 +158,19 @@ def test_crashed_attempt_stays_invisible(spark):
     out = engine.output()
     assert kept_seqs(out) == model_dedupe(rows, 1000)
     assert out.where(F.col("text") == "junk").count() == 0
+
+
+def test_old_state_versions_are_pruned(spark):
+    import os
+    from tidepool.session import local_path
+    work = new_run_dir(spark, "test-prune")
+    engine = DedupeStream(spark, work, lateness=LATE)
+    rows = [(1, i * 300, i) for i in range(40)]
+    for b in range(5):
+        engine.process(impressions(spark, rows[b * 8:(b + 1) * 8]), b)
+    pending = os.path.join(local_path(work), "state", "pending")
+    assert sorted(os.listdir(pending)) == ["batch=3", "batch=4"]
+    # a new instance (a restart) resumes from the kept versions
+    engine = DedupeStream(spark, work, lateness=LATE)
+    engine.finish()
+    assert kept_seqs(engine.output()) == model_dedupe(rows, 1000)

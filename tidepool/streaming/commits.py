@@ -151,3 +151,24 @@ def read_committed(spark: SparkSession, root: str, schema: T.StructType, log: Co
 
 def state_path(root: str, name: str, batch, attempt: str) -> str:
     return f"{root}/state/{name}/batch={batch}/attempt={attempt}"
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a state version folder the caller wrote in this run, and its batch folder
+    when that is left empty."""
+    parent = path.rstrip("/").rsplit("/", 1)[0]
+    if is_local(path):
+        import shutil
+        shutil.rmtree(local_path(path), ignore_errors=True)
+        try:
+            os.rmdir(local_path(parent))  # only succeeds when empty
+        except OSError:
+            pass
+        return
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(jpath, True)
+    jparent = jvm.org.apache.hadoop.fs.Path(parent)
+    if fs.exists(jparent) and len(fs.listStatus(jparent)) == 0:
+        fs.delete(jparent, False)

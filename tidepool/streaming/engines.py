@@ -39,8 +39,8 @@ from tidepool.operators.subscriptions import (first_subscriptions, merge_registr
 from tidepool.sources.sinks import DELIVERY_COLUMNS
 from tidepool.sources.tables import (DEDUPE_STATE_SCHEMA, FEED_SCHEMA, IMPRESSION_COLUMNS,
                                      IMPRESSION_SCHEMA)
-from tidepool.streaming.commits import (CommitLog, new_attempt, read_committed, state_path,
-                                        write_batch_table)
+from tidepool.streaming.commits import (CommitLog, new_attempt, read_committed, remove_tree,
+                                        state_path, write_batch_table)
 
 REGISTRY_SCHEMA = T.StructType([T.StructField("tweet_id", T.LongType()),
                                 T.StructField("customer", T.StringType()),
@@ -89,6 +89,7 @@ class MicroBatchEngine:
         self.spark = spark
         self.work = work_dir.rstrip("/")
         self.log = CommitLog(spark, f"{self.work}/_commits")
+        self._written: list[tuple[int, list[str]]] = []  # state this instance wrote
 
     # -- state -----------------------------------------------------------------
     def initial_state(self) -> dict[str, DataFrame]:
@@ -136,10 +137,28 @@ class MicroBatchEngine:
         return parts + [["registry_delta", batch, attempt]]
 
     def save_state(self, state: dict, batch, attempt: str) -> None:
+        paths = []
         for n in self.state_tables:
-            state[n].write.mode("append").parquet(state_path(self.work, n, batch, attempt))
+            path = state_path(self.work, n, batch, attempt)
+            state[n].write.mode("append").parquet(path)
+            paths.append(path)
+        if isinstance(batch, int):
+            self._written.append((batch, paths))
         self._pending_meta = state.get("_meta", {})
 
+    def _prune(self, committed: int) -> None:
+        """Remove rewritten state versions this instance wrote, once two newer batches
+        are committed (a replay only ever needs the previous one). Outputs, registry
+        parts and anything written by an earlier run are left alone."""
+        keep = []
+        for b, paths in self._written:
+            if b < committed - 1:
+                for path in paths:
+                    remove_tree(self.spark, path)
+            else:
+                keep.append((b, paths))
+        self._written = keep
+
     def meta(self, state) -> tuple[int | None, int | None]:
         m = state.get("_meta", {})
         return m.get("max_imp"), m.get("max_line")
@@ -174,6 +193,7 @@ class MicroBatchEngine:
         finally:
             batch.unpersist()
         self.log.commit(batch_id, attempt, self._pending_meta)
+        self._prune(batch_id)
 
     def finish(self) -> None:
         """End the stream: release everything still held. Runs once."""
@@ -391,6 +411,7 @@ class FanoutStream(MicroBatchEngine):
         finally:
             batch.unpersist()
         self.log.commit(batch_id, attempt, self._pending_meta)
+        self._prune(batch_id)
 
     def output(self) -> DataFrame:
         if self.roster is not None:
