@@ -35,6 +35,7 @@ COUNT_SLOTS = 1 << 18      # size of the table of shingle counts
 COUNT_PARTS = 64           # parts in which it is summed
 BLOCK_ROWS = 2048          # sets that one shingle brings together in one task at a time
 SIGNATURE_BITS = 1024
+BITMAP_BITS = 1 << 25      # marks the documents whose whole sets are compared (4 MB)
 SMALL = 8                  # groups up to this size are compared by array shifts
 
 
@@ -189,20 +190,36 @@ def _compare_rest(percent: int):
     return run
 
 
+def _slot():
+    return F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_BITS))
+
+
+def _bitmap(slots: DataFrame) -> np.ndarray:
+    """A bit for each slot in use, in a table of fixed size. It spares most documents that are
+    not asked for from being read on; one that passes by chance does no harm."""
+    parts = (slots.groupBy(F.expr("slot div 32768").alias("part"))
+             .agg(F.bitmap_construct_agg(F.expr("slot % 32768")).alias("bits")))
+    result = np.zeros((BITMAP_BITS // 32768, 4096), np.uint8)
+    for part, bits in parts.collect():
+        result[part] = np.frombuffer(bits, np.uint8)
+    return result.ravel()
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose whole sets are similar enough."""
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-              .join(sets.select("set_key", F.col("doc_id").alias("found_in")), "set_key"))
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["found_in"])).select("set_key", "text")
+              .join(sets, "set_key").select(_slot().alias("slot")))
+    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(wanted))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]):
-        for batch in slices(batches):
-            found = [(key, grams.tobytes()) for key, grams in
-                     zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), n_words), strict=True)
-                     if len(grams) and _set_key(grams) == key]
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.binary()) for k in (0, 1)],
-                                             ["set_key", "grams"])
+        bits = shared.value
+        for batch in batches:
+            slot = batch.column(0).to_numpy()
+            for part in slices([batch.filter(pa.array(bits[slot >> 3] >> (slot & 7) & 1).cast(pa.bool_()))]):
+                grams = [x for x in shingle_sets(part.column(1), n_words) if len(x)]
+                yield pa.RecordBatch.from_arrays([pa.array([_set_key(x) for x in grams], pa.binary()),
+                                                  pa.array([x.tobytes() for x in grams], pa.binary())], ["set_key", "grams"])
 
     def similar(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
@@ -213,7 +230,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n_words: int,
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    grams = stored(in_arrow(texts, whole_sets, "set_key binary, grams binary").dropDuplicates(["set_key"]), "grams")
+    grams = stored(in_arrow(docs.select(_slot().alias("slot"), "text"), whole_sets, "set_key binary, grams binary"), "grams")
     sides = (pairs.join(grams.select(F.col("set_key").alias("a"), F.col("grams").alias("x")), "a")
              .join(grams.select(F.col("set_key").alias("b"), F.col("grams").alias("y")), "b")
              .select("a", "b", "x", "y"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import byte_pairs, contamination, secrets, toxicity
+from tidepool.llm import byte_pairs, contamination, context_tree, nearest, repeated_bytes, secrets, sharding, toxicity
 from tidepool.llm import near_duplicates as near
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -62,3 +62,33 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = toxicity.fit(docs, table(spark, sf_dir, "labels").where(~held_out))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                               (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic")
+
+
+def without_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the bytes that repeat 100 bytes of an earlier place, in how many runs, and
+    a fingerprint of what stays."""
+    size = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return repeated_bytes.remove_repeats(table(spark, sf_dir, "documents"), length=100).select(
+        "doc_id", "n_bytes", size.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector, among all vectors."""
+    return nearest.nearest(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A shard of at most 128 MiB of text for each document."""
+    return sharding.assign_shards(table(spark, sf_dir, "documents"), limit=128 << 20)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """log10 probability of each document by the byte model, and by single-word counts, both
+    learned without the fifth of the rows that ``held_out`` marks."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    docs = table(spark, sf_dir, "documents")
+    model = context_tree.fit(docs.where(~held_out))
+    return context_tree.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", "n_bytes")
