@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import byte_pairs, contamination, context_tree, nearest, repeated_bytes, secrets, sharding, toxicity
+from tidepool.llm import byte_pairs, contamination, context_tree, nearest, passages, repeated_bytes, secrets, sharding, toxicity
 from tidepool.llm import near_duplicates as near
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -92,3 +92,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return context_tree.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score", "n_bytes")
+
+
+def passages_of_earlier_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 40 words or more that an earlier document has too, at least 80% alike."""
+    return passages.shared_passages(table(spark, sf_dir, "documents"), least_words=40, percent=80)
