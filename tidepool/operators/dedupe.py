@@ -383,8 +383,8 @@ def dedupe(df: DataFrame, keys, ttl, ts: str = "ts", seq: str = "seq",
     hkeys = [f"_dd_hk{i}" for i in range(len(keys))]
     hot_rows = stats.select(
         *[F.col(k).alias(h) for k, h in zip(keys, hkeys)], F.col(_T0),
-        F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col(_T0) + 1) * F.lit(chunk_rows)
-                                    / F.col("_n"))).cast("bigint").alias(_W))
+        F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col(_T0) + 1)
+                                    * (F.lit(chunk_rows) / F.col("_n")))).cast("bigint").alias(_W))
     hot_schema = hot_rows.schema
     hot_list = hot_rows.collect()
 
@@ -470,14 +470,14 @@ def dedupe_state(kept: DataFrame, keys, ttl, as_of, ts: str = "ts",
     for keys whose ``last kept + ttl`` is still after ``as_of``.
 
     ``kept`` are rows a dedupe kept; ``previous`` is an older state to carry forward for
-    keys that kept nothing since. A grouped ``max`` with partial aggregation.
+    keys that kept nothing since. Its times count even after ``as_of``: a stream whose
+    late rows are still to come is behind the state it was handed. A grouped ``max`` with partial aggregation.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     ttl_us = ttl_micros(ttl)
     bound = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
     cand = kept.where(F.col(ts) <= bound).select(*keys, F.col(ts).alias(state_ts))
     if previous is not None:
-        cand = cand.unionByName(previous.select(*keys, state_ts)
-                                .where(F.col(state_ts) <= bound))
+        cand = cand.unionByName(previous.select(*keys, state_ts))
     return (cand.groupBy(*keys).agg(F.max(state_ts).alias(state_ts))
             .where(F.unix_micros(F.col(state_ts)) + F.lit(ttl_us) > F.unix_micros(bound)))

@@ -122,11 +122,11 @@ def late_rows(impressions: DataFrame, lateness_us: int, ts: str = "ts",
     The running maximum is computed in two levels so no task sees the whole stream: rows
     are bucketed by arrival time; a small table of per-bucket maxima gives, by a running
     max over buckets, the maximum of everything before each bucket; a window inside each
-    bucket adds the rows before the current one. The bucket table has one row per
-    ``bucket_us`` of arrival span (a minute by default), whatever the row count, so it is
-    broadcast to the rows.
+    bucket adds the rows before the current one. A bucket spans ``bucket_us`` of arrival
+    time, by default so much that it holds about a million rows.
     """
-    b = F.floor(F.unix_micros(F.col(arrival)) / F.lit(bucket_us)).cast("bigint")
+    width = bucket_us or _bucket_width(impressions, F.unix_micros(F.col(arrival)), BUCKET_ROWS)
+    b = F.floor(F.unix_micros(F.col(arrival)) / F.lit(width)).cast("bigint")
     rows = impressions.withColumn("_b", b).withColumn("_t", F.unix_micros(F.col(ts)))
     per_bucket = rows.groupBy("_b").agg(F.max("_t").alias("_bm"))
     # the running max over buckets touches one row per bucket, not per impression
@@ -137,7 +137,7 @@ def late_rows(impressions: DataFrame, lateness_us: int, ts: str = "ts",
     w_in = (Window.partitionBy("_b").orderBy(F.col(arrival), F.col(seq))
             .rowsBetween(Window.unboundedPreceding, -1))
     within = rows.withColumn("_in", F.max("_t").over(w_in))
-    j = within.join(F.broadcast(before), within["_b"] == before["_pb"], "left")
+    j = within.join(before, within["_b"] == before["_pb"], "left")
     hi = F.greatest(F.col("_in"), F.col("_prev"))
     wm = hi - F.lit(lateness_us)
     out = j.withColumn("_wm", wm).where(F.col("_wm").isNotNull() & (F.col("_t") <= F.col("_wm")))
@@ -170,8 +170,7 @@ def out_of_order_lines(lines: DataFrame, seq: str = "seq", ts: str = "ts",
     and the gap in milliseconds. The gap sizes the lateness a feed stream needs.
 
     The running maximum is two-level, as in ``late_rows``: buckets of consecutive seqs
-    sized from the row count, a running max over the small bucket table (broadcast
-    back), and a window inside each bucket.
+    sized from the row count, a running max over the small bucket table, and a window inside each bucket.
     """
     present = lines.where(F.col(seq).isNotNull())
     width = bucket_seqs or _bucket_width(present, F.col(seq), BUCKET_ROWS)
@@ -185,7 +184,7 @@ def out_of_order_lines(lines: DataFrame, seq: str = "seq", ts: str = "ts",
         .alias("_prev"))
     w_in = Window.partitionBy("_b").orderBy(F.col(seq)).rowsBetween(Window.unboundedPreceding, -1)
     within = rows.withColumn("_in", F.max("_t").over(w_in))
-    j = within.join(F.broadcast(before), within["_b"] == before["_pb"], "left")
+    j = within.join(before, within["_b"] == before["_pb"], "left")
     hi = F.greatest(F.col("_in"), F.col("_prev"))
     out = j.withColumn("_hi", hi).where(F.col("_t") < F.col("_hi"))
     return out.select(seq, ts, F.timestamp_micros(F.col("_hi")).alias("newest_before"),

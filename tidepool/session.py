@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution with skew splitting,
@@ -82,7 +83,15 @@ def local_path(path: str) -> str:
 
 
 def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+    """Whether a path lies on this machine's disk. A path without a scheme belongs to the
+    cluster's default file system."""
+    if path.startswith("file:"):
+        return True
+    if "://" in path:
+        return False
+    context = SparkContext._active_spark_context
+    default = context._jsc.hadoopConfiguration().get("fs.defaultFS") if context else None
+    return (default or "file:///").startswith("file:")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

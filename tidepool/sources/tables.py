@@ -92,6 +92,8 @@ def once_per_seq(df: DataFrame, seq: str = "seq") -> DataFrame:
     """Drop redelivered copies: rows that repeat an earlier ``seq`` are equal to it.
 
     The shuffle is on ``seq``, which is evenly spread, and partial aggregation removes
-    copies that sit near each other before anything is exchanged.
+    copies that sit near each other before anything is exchanged. Rows without a ``seq``,
+    like those of plain text feeds, are never copies of each other.
     """
-    return df.dropDuplicates([seq])
+    own = F.when(F.col(seq).isNull(), F.monotonically_increasing_id())
+    return df.withColumn("_own", own).dropDuplicates([seq, "_own"]).drop("_own")
