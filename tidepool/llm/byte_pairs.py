@@ -1,8 +1,8 @@
 """Byte-level BPE: texts to token ids and back, by the merge ranks of a public vocabulary.
 
 A text is split into words; a word's bytes are merged pair by pair, lowest rank first.
-Each task folds the merges once per distinct word and looks repeated words up, so the work
-follows the task's vocabulary. Documents never move between executors. Decoding concatenates the
+Each Python worker folds the merges once per distinct word and looks repeated words up, so the work
+follows its vocabulary. Documents never move between executors. Decoding concatenates the
 bytes of each id, which gives back the very bytes of the text.
 """
 
@@ -25,7 +25,16 @@ from tidepool.llm.text_arrays import slices
 # leaves out the control characters that Python counts as space.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-KNOWN_WORDS = 200_000  # words a task remembers before it starts afresh
+KNOWN_WORDS = 500_000  # words a Python worker remembers before it starts afresh
+
+
+class Vocabulary:
+    """Merge ranks, and the ids of words met so far. The latter stay in the worker that has
+    received the vocabulary, so its next tasks start with them."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.known: dict[str, bytes] = {}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -71,10 +80,10 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Token ids of the whole ``text`` of each row: (doc_id, ids). Every row gives a row; a
     null or empty text has no ids. Other columns are ignored."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]):
-        table, split, known = shared.value, regex.compile(WORDS).findall, {}
+        table, split, known = shared.value.ranks, regex.compile(WORDS).findall, shared.value.known
         for batch in slices(batches):
             ids = []
             for text in batch.column(1).to_pylist():
