@@ -119,7 +119,7 @@ def _candidates(table: pa.Table, percent: int):
         both = size[i] + size[j]
         shared = -(-percent * both // (100 + percent))
         fits = 100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])
-        fits &= 1 + np.minimum(size[i] - place[i], size[j] - place[j]) - 1 >= shared
+        fits &= np.minimum(size[i] - place[i], size[j] - place[j]) >= shared
         at = np.flatnonzero(fits)
         pick = (lambda x: x[at] if np.ndim(x) else x)
         apart = np.bitwise_count(bits[pick(i)] ^ bits[pick(j)]).sum(axis=-1, dtype=np.int64)
@@ -172,10 +172,11 @@ def _connect(percent: int):
             i, j, alive = _pairs(table, starts, percent, np.arange(table.num_rows), True)
             keys = table.column("set_key")
             none = pa.nulls(len(i), pa.int64())
-            yield from pa.table({"token": none, "a": keys.take(pa.array(i)), "b": keys.take(pa.array(j))}).to_batches()
+            yield from pa.table({"token": none, "a": keys.take(pa.array(i)), "b": keys.take(pa.array(j)),
+                                 "n_shingles": none, "place": none.cast(pa.int32())}).to_batches()
             kept = table.filter(pa.array(alive | (table.column("blocks").to_numpy() > 1)))
-            yield from pa.table({"token": kept["token"], "a": kept["set_key"],
-                                 "b": pa.nulls(kept.num_rows, pa.binary())}).to_batches()
+            yield from pa.table({"token": kept["token"], "a": kept["set_key"], "b": pa.nulls(kept.num_rows, pa.binary()),
+                                 "n_shingles": kept["n_shingles"], "place": kept["place"]}).to_batches()
     return run
 
 
@@ -259,14 +260,14 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     first = stored(in_arrow(
         met.withColumn("block", F.pmod(F.xxhash64("set_key", "token"), F.col("blocks")).cast("int"))
         .repartition("token", "block").sortWithinPartitions("token", "block"),
-        _connect(percent), "token long, a binary, b binary"), "first-pass")
+        _connect(percent), "token long, a binary, b binary, n_shingles long, place int"), "first-pass")
     links = stored(_verified(first.where("token is null").select("a", "b"), sets, docs, n_words, percent), "links")
     joined = stored(components(links), "components")
 
-    rest = (first.where("token is not null").select("token", F.col("a").alias("set_key"))
+    rest = (first.where("token is not null").select("token", F.col("a").alias("set_key"), "n_shingles", "place")
             .join(joined.withColumnRenamed("node", "set_key"), "set_key", "left")
             .withColumn("component", F.coalesce("component", "set_key")))
-    more = _verified(in_arrow(_tiles(rest, postings, sets), _compare_rest(percent), "a binary, b binary"),
+    more = _verified(in_arrow(_tiles(rest, sets), _compare_rest(percent), "a binary, b binary"),
                      sets, docs, n_words, percent)
     links = stored(more, "links")
     if not links.isEmpty():
@@ -291,7 +292,7 @@ def keep_one_of_each(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Da
             .unionByName(docs.where("doc_id is null")))
 
 
-def _tiles(rest: DataFrame, postings: DataFrame, sets: DataFrame) -> DataFrame:
+def _tiles(rest: DataFrame, sets: DataFrame) -> DataFrame:
     """Deal out the sets of each shingle that has several components, so that each pair of
     different components meets in some tile.
 
@@ -311,6 +312,6 @@ def _tiles(rest: DataFrame, postings: DataFrame, sets: DataFrame) -> DataFrame:
     down = F.transform(F.sequence(F.lit(0), F.col("high") - 1), lambda r: r * F.col("wide") + column)
     across = F.transform(F.sequence(F.lit(0), F.col("wide") - 1), lambda c: row * F.col("wide") + c)
     tiles = F.when(F.col("component") == F.col("main"), down).otherwise(F.array_union(down, across))
-    dealt = rest.join(plan, "token").select("token", "set_key", "component", F.explode(tiles).alias("tile"))
-    return (dealt.join(postings, ["token", "set_key"]).join(sets.select("set_key", "signature"), "set_key")
+    dealt = rest.join(plan, "token").select("token", "set_key", "component", "n_shingles", "place", F.explode(tiles).alias("tile"))
+    return (dealt.join(sets.select("set_key", "signature"), "set_key")
             .repartition("token", "tile").sortWithinPartitions("token", "tile"))
