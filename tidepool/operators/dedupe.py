@@ -13,6 +13,7 @@ numpy, carrying a single timestamp from one Arrow batch to the next.
 Hot keys. A key can hold a large share of all rows, and one task must not process it
 alone. Keys with more than ``chunk_rows`` rows are cut into time chunks of about
 ``chunk_rows`` rows each, and the chunks are spread over the cluster like separate keys.
+The cuts follow the rows counted per second, so bursts are cut as well as quiet times.
 A chunk's result depends on what came before it only through one value, the last kept
 time entering it. A first, narrow pass (key, time and seq only, hot keys only) reduces
 every hot chunk to a small step function "entry state -> exit state"; folding these
@@ -34,23 +35,22 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.session import ship_package
+from tidepool.session import new_run_dir, ship_package
 
 _T = "_dd_t"      # event time in microseconds
 _Q = "_dd_q"      # tie-breaker (seq)
 _B = "_dd_b"      # chunk number within its key (0 for keys that are not hot)
 _S = "_dd_seed"   # 1 on a seed row that carries the entry state of a chunk
-_T0 = "_dd_t0"    # first event time of a hot key
-_W = "_dd_w"      # chunk width of a hot key, microseconds
+_C = "_dd_c"      # second of a hot key's row
 _G = "_dd_g"      # run of consecutive chunks folded together
 
 DEFAULT_CHUNK_ROWS = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 20_000
 DEFAULT_FOLD_GROUP = 1024
+NO_SEQ = -2**63   # stands for a null seq, which sorts first
 
 
 def ttl_micros(ttl) -> int:
@@ -121,7 +121,7 @@ def _scan_kept(batches, keys: list[str], ttl: int, out_cols: list[str]):
             continue
         t = rb.column(_T).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
         seed = rb.column(_S).to_numpy(zero_copy_only=False).astype(bool)
-        q = pc.fill_null(rb.column(_Q), np.iinfo(np.int64).min).to_numpy(
+        q = pc.fill_null(rb.column(_Q), NO_SEQ).to_numpy(
             zero_copy_only=False).astype(np.int64, copy=False)
         b = rb.column(_B).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
         new = np.ones(n, dtype=bool)
@@ -144,11 +144,11 @@ def _scan_kept(batches, keys: list[str], ttl: int, out_cols: list[str]):
         if continues and carry[1] is not None and not has_entry[0]:
             entry[0] = carry[1]
             has_entry[0] = True
-        # redelivered copies sit next to their original
+        # redelivered copies sit next to their original; rows without a seq are no copies
         dup = np.zeros(n, dtype=bool)
         if n > 1:
-            dup[1:] = (~new[1:]) & (q[1:] == q[:-1]) & (~seed[:-1]) & (~seed[1:])
-        if continues and carry[2] is not None and not seed[0] and q[0] == carry[2]:
+            dup[1:] = (~new[1:]) & (q[1:] == q[:-1]) & (q[1:] != NO_SEQ) & (~seed[:-1]) & (~seed[1:])
+        if continues and carry[2] is not None and not seed[0] and q[0] == carry[2] != NO_SEQ:
             dup[0] = True
         valid = (~seed) & (~dup)
         vi = np.nonzero(valid)[0]
@@ -215,8 +215,7 @@ def _summarize_chunk(ttl: int, keys: list[str]):
     the same row are merged, which usually leaves one entry.
     """
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([_T, _Q], kind="stable").drop_duplicates(_Q)
-        t = pdf[_T].to_numpy(np.int64)
+        t = np.sort(pdf[_T].to_numpy(np.int64))
         n = len(t)
         nxt = _next_kept(t, ttl)
         idx = np.arange(n)
@@ -227,8 +226,7 @@ def _summarize_chunk(ttl: int, keys: list[str]):
                 break
             par = p2
         end_t = t[par]
-        start = int(pdf[_T0].iloc[0]) + int(pdf[_B].iloc[0]) * int(pdf[_W].iloc[0])
-        m = int(np.searchsorted(t, start + ttl, side="left"))
+        m = int(np.searchsorted(t, t[0] + ttl, side="left"))
         cand = idx[: min(m, n - 1) + 1]
         bounds = t[cand]
         ends = end_t[cand]
@@ -337,10 +335,39 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], rkeys: lis
                   [left[k].eqNullSafe(right[r]) for k, r in zip(keys, rkeys)])
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """The rows as a table in a new folder of the shared storage, computed once."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _cut_into_chunks(hot: DataFrame, keys: list[str], ttl: int, chunk_rows: int) -> DataFrame:
+    """Number the time chunks of hot keys' rows, about ``chunk_rows`` rows in each.
+
+    With a positive TTL only the first of a key's rows at one instant can be kept, so the
+    others go first. That bounds what a single second, the smallest chunk, can hold."""
+    if ttl:
+        row = F.struct(*[F.col(f"`{c}`") for c in hot.columns])
+        first = F.min_by(row, F.coalesce(F.col(_Q), F.lit(NO_SEQ)))
+        hot = hot.groupBy(*keys, _T).agg(first.alias("_dd_row")).select("_dd_row.*")
+    hot = hot.withColumn(_C, F.expr(f"{_T} div 1000000"))
+    ckeys = [f"_dd_ck{i}" for i in range(len(keys))]
+    so_far = F.sum("_n").over(Window.partitionBy(*ckeys).orderBy("_dd_second")
+                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    seconds = (hot.groupBy(*[F.col(k).alias(c) for k, c in zip(keys, ckeys)],
+                           F.col(_C).alias("_dd_second"))
+               .agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn(_B, F.floor((so_far - F.col("_n")) / F.lit(chunk_rows)).cast("bigint"))
+               .drop("_n"))
+    same = _null_safe_on(hot, seconds, keys, ckeys) & (hot[_C] == seconds["_dd_second"])
+    return hot.join(seconds, same).drop(*ckeys, _C, "_dd_second")
+
+
 def dedupe(df: DataFrame, keys, ttl, ts: str = "ts", seq: str = "seq",
            initial_state: DataFrame | None = None, state_ts: str = "last_kept",
            restored_at: dt.datetime | str | None = None,
-           chunk_rows: int | None = None, max_hot_keys: int | None = None,
+           chunk_rows: int | None = None,
            fold_group: int = DEFAULT_FOLD_GROUP) -> DataFrame:
     """Keep the rows of ``df`` that survive the time-limited dedupe; columns unchanged.
 
@@ -353,18 +380,15 @@ def dedupe(df: DataFrame, keys, ttl, ts: str = "ts", seq: str = "seq",
     ``restored_at``.
 
     ``chunk_rows`` (default: session setting ``tidepool.dedupe.chunkRows`` or one
-    million) is the size above which a key is cut into time chunks; at most
-    ``max_hot_keys`` of the largest keys are cut, which bounds the broadcast table of
-    hot keys. ``fold_group`` chunks are folded together at the first level of the
-    chunk-state resolution. Finding hot keys runs one small job (a grouped count with a top-k) when this
-    function is called; the rest of the plan is lazy.
+    million) is the size above which a key is cut into time chunks. ``fold_group`` chunks
+    are folded together at the first level of the chunk-state resolution. Hot keys are
+    found, and their rows cut and written to the shared folder, when this function is
+    called; the rest of the plan is lazy.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     ttl_us = ttl_micros(ttl)
     ship_package(df.sparkSession)
     chunk_rows = chunk_rows or _conf_int(df, "tidepool.dedupe.chunkRows", DEFAULT_CHUNK_ROWS)
-    max_hot_keys = max_hot_keys or _conf_int(df, "tidepool.dedupe.maxHotKeys",
-                                             DEFAULT_MAX_HOT_KEYS)
     cols = df.columns
     out_schema = df.schema
 
@@ -372,21 +396,11 @@ def dedupe(df: DataFrame, keys, ttl, ts: str = "ts", seq: str = "seq",
                                          F.raise_error(F.lit(f"dedupe: null {ts}"))))
               .withColumn(_Q, F.col(seq).cast("bigint")))
 
-    # Hot keys: the largest keys above chunk_rows, at most max_hot_keys of them. The list
-    # is a global top-k (partial top-k per task) with a proven size bound; it is read on
-    # the driver and broadcast back, and when it is empty the chunk passes are skipped.
-    stats = (base.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(_T).alias(_T0), F.max(_T).alias("_t1"))
-             .where(F.col("_n") > F.lit(chunk_rows))
-             .orderBy(F.desc("_n"))
-             .limit(max_hot_keys))
+    # There is at most one hot key for every chunk_rows rows of input.
     hkeys = [f"_dd_hk{i}" for i in range(len(keys))]
-    hot_rows = stats.select(
-        *[F.col(k).alias(h) for k, h in zip(keys, hkeys)], F.col(_T0),
-        F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col(_T0) + 1)
-                                    * (F.lit(chunk_rows) / F.col("_n")))).cast("bigint").alias(_W))
-    hot_schema = hot_rows.schema
-    hot_list = hot_rows.collect()
+    hot_keys = _written(base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                        .where(F.col("_n") > F.lit(chunk_rows))
+                        .select(*[F.col(k).alias(h) for k, h in zip(keys, hkeys)]), "hot-keys")
 
     init = None
     seeds = None
@@ -399,14 +413,14 @@ def dedupe(df: DataFrame, keys, ttl, ts: str = "ts", seq: str = "seq",
         # a restored state enters each key's first chunk as a seed row
         seeds = init.select(*keys, F.lit(0).cast("bigint").alias(_B), F.col("_init").alias(_T))
 
-    if not hot_list:
+    if hot_keys.isEmpty():
         tagged = base.withColumn(_B, F.lit(0).cast("bigint"))
     else:
-        hot_b = F.broadcast(df.sparkSession.createDataFrame(hot_list, hot_schema))
-        tagged = (base.join(hot_b, _null_safe_on(base, hot_b, keys, hkeys), "left")
-                  .withColumn(_B, F.when(F.col(_W).isNotNull(),
-                                         F.floor((F.col(_T) - F.col(_T0)) / F.col(_W)))
-                              .otherwise(F.lit(0)).cast("bigint")))
+        is_hot = _null_safe_on(base, hot_keys, keys, hkeys)
+        hot = _written(_cut_into_chunks(base.join(hot_keys, is_hot, "left_semi"), keys, ttl_us,
+                                        chunk_rows), "hot-rows")
+        tagged = (base.join(hot_keys, is_hot, "left_anti")
+                  .withColumn(_B, F.lit(0).cast("bigint")).unionByName(hot))
         # Pass 1 (hot keys only, narrow rows): chunk summaries, folded per key into the
         # entry state of every later chunk.
         summary_schema = T.StructType(
@@ -414,15 +428,13 @@ def dedupe(df: DataFrame, keys, ttl, ts: str = "ts", seq: str = "seq",
             + [T.StructField(_B, T.LongType()), T.StructField("first_t", T.LongType()),
                T.StructField("bounds", T.ArrayType(T.LongType())),
                T.StructField("ends", T.ArrayType(T.LongType()))])
-        summaries = (tagged.where(F.col(_W).isNotNull())
-                     .select(*keys, _B, _T, _Q, _T0, _W)
-                     .groupBy(*keys, _B)
+        summaries = (hot.select(*keys, _B, _T).groupBy(*keys, _B)
                      .applyInPandas(_summarize_chunk(ttl_us, keys), summary_schema))
         # Two-level fold, so no task holds all of a key's chunks: compose runs of
         # fold_group consecutive chunks, fold the composed functions per key, then
         # resolve the chunks of each run from its entry state.
-        summaries = summaries.withColumn(_G, F.floor(F.col(_B) / F.lit(fold_group))
-                                         .cast("bigint")).persist()
+        summaries = _written(summaries.withColumn(_G, F.floor(F.col(_B) / F.lit(fold_group))
+                                                  .cast("bigint")), "chunk-summaries")
         key_fields = [out_schema[k] for k in keys]
         composed = summaries.groupBy(*keys, _G).applyInPandas(
             _compose_group(ttl_us, keys, _G),
