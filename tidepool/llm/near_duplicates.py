@@ -11,7 +11,10 @@ percentage of their union. The join never compares all pairs:
    keeps, for each of 1,024 parts of the shingle space, whether the set has an odd number
    of shingles there; the parts that differ bound the sets' difference from below. This is
    the suffix filter with fixed parts. No filter drops a true link.
-3. **Verification.** The whole sets of a candidate pair are intersected, once per pair.
+   Before that, a shingle drops the sets that have no other of similar length beside them.
+3. **Verification.** A longer signature, with a part for each shingle of the set, rules out
+   nearly all other pairs of long texts. Then the whole sets of a candidate pair are intersected,
+   once per pair.
 
 Documents with equal sets are one set from the start. Large groups of near copies are
 joined through a spanning forest: the first pass verifies only enough pairs to connect each
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.stages import components, in_arrow, stored, whole_groups
@@ -76,24 +79,44 @@ def _set_key(grams: np.ndarray) -> bytes:
     return np.array([np.bitwise_xor.reduce(grams), (grams * (grams >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64)]).tobytes()
 
 
+def _outline(grams: np.ndarray) -> bytes:
+    """Whether the set has an odd number of shingles in each part of the shingle space. There are
+    at least as many parts as shingles, so the outlines of unlike sets differ widely."""
+    parts = max(1 << (len(grams) - 1).bit_length(), 8)
+    odd = np.bincount((grams & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def outlines_apart(x: bytes, y: bytes) -> int:
+    """In how many parts two outlines differ: at most as many as shingles are in only one set.
+    Two halves of the longer outline together are one of half its length."""
+    a, b = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+    while len(a) != len(b):
+        if len(a) < len(b):
+            a, b = b, a
+        a = a[:len(a) // 2] ^ a[len(a) // 2:]
+    return int(np.bitwise_count(a ^ b).sum(dtype=np.int64))
+
+
 def describe_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Per document: its id, set size, set key (equal for equal sets; null if empty), bit
-    signature, and prefix: its rarest shingles, rarest first."""
+    signature, outline, and prefix: its rarest shingles, rarest first."""
     counts = docs.sparkSession.sparkContext.broadcast(gram_counts(docs, n_words))
 
     def describe(batches: Iterator[pa.RecordBatch]):
         frequency = counts.value
         for batch in slices(batches):
-            sizes, keys, signatures, prefixes = [], [], [], []
+            sizes, keys, signatures, outlines, prefixes = [], [], [], [], []
             for grams in shingle_sets(batch.column(1), n_words):
                 n = len(grams)
                 sizes.append(n)
                 if not n:
-                    keys.append(None), signatures.append(None), prefixes.append(None)
+                    keys.append(None), signatures.append(None), outlines.append(None), prefixes.append(None)
                     continue
                 keys.append(_set_key(grams))
                 odd = np.bincount((grams >> np.uint64(54)).astype(np.int64), minlength=SIGNATURE_BITS) & 1
                 signatures.append(np.packbits(odd.astype(bool)).tobytes())
+                outlines.append(_outline(grams))
                 kept = n - -(-percent * n // 100) + 1
                 rank = frequency[_slots(grams)]
                 if kept < n:  # grams are sorted, so a stable sort orders ties by hash
@@ -102,11 +125,11 @@ def describe_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
                     prefixes.append(grams[np.argsort(rank, kind="stable")].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(signatures, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "signature", "prefix"])
+                 pa.array(signatures, pa.binary()), pa.array(outlines, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "signature", "outline", "prefix"])
 
     return in_arrow(docs.select("doc_id", "text"), describe,
-                    "doc_id long, n_shingles long, set_key binary, signature binary, prefix array<long>")
+                    "doc_id long, n_shingles long, set_key binary, signature binary, outline binary, prefix array<long>")
 
 
 def _candidates(table: pa.Table, percent: int):
@@ -209,6 +232,19 @@ def _bitmap(slots: DataFrame) -> np.ndarray:
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set keys whose whole sets are similar enough."""
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    one, other = (sets.select(F.col("set_key").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("outline").alias(f"outline_{k}"))
+                  for k in ("a", "b"))
+
+    def may_be_similar(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            keep = []
+            for n, m, x, y in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
+                shared = -(-percent * (n + m) // (100 + percent))
+                keep.append(outlines_apart(x, y) <= n + m - 2 * shared)
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    pairs = stored(in_arrow(pairs.join(one, "a").join(other, "b").select("a", "b", "n_a", "n_b", "outline_a", "outline_b"),
+                            may_be_similar, "a binary, b binary"), "likely-pairs")
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
               .join(sets, "set_key").select(_slot().alias("slot")))
     shared = docs.sparkSession.sparkContext.broadcast(_bitmap(wanted))
@@ -252,14 +288,12 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Dat
     described = stored(describe_sets(docs, n_words, percent), "sets")
     sets = stored(described.where("set_key is not null").groupBy("set_key")
                   .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                       F.first("signature").alias("signature"), F.first("prefix").alias("prefix")), "distinct-sets")
-    postings = sets.select("set_key", "n_shingles", F.posexplode("prefix").alias("place", "token"))
-    shared = (postings.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-              .select("token", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
-    met = postings.join(shared, "token").join(sets.select("set_key", "signature"), "set_key")
+                       F.first("signature").alias("signature"), F.first("outline").alias("outline"),
+                       F.first("prefix").alias("prefix"))
+                  .withColumn("set_id", F.monotonically_increasing_id()), "distinct-sets")
+    met = _meetings(sets, percent).join(sets.select("set_id", "set_key", "signature"), "set_id")
     first = stored(in_arrow(
-        met.withColumn("block", F.pmod(F.xxhash64("set_key", "token"), F.col("blocks")).cast("int"))
-        .repartition("token", "block").sortWithinPartitions("token", "block"),
+        met.repartition("token", "block").sortWithinPartitions("token", "block"),
         _connect(percent), "token long, a binary, b binary, n_shingles long, place int"), "first-pass")
     links = stored(_verified(first.where("token is null").select("a", "b"), sets, docs, n_words, percent), "links")
     joined = stored(components(links), "components")
@@ -292,6 +326,22 @@ def keep_one_of_each(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Da
             .unionByName(docs.where("doc_id is null")))
 
 
+def _meetings(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets of each prefix shingle, in blocks of bounded size. A set stays if the next
+    shorter or longer one there is similar in length; where a shingle has several blocks, all stay.
+    Sets go by the number they were stored with, which is shorter than their key."""
+    postings = sets.select("set_id", "n_shingles", F.posexplode("prefix").alias("place", "token"))
+    crowded = stored(postings.groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_ROWS)
+                     .select("token", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")), "crowded-shingles")
+    dealt = (postings.join(crowded, "token", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("block", F.pmod(F.xxhash64("set_id", "token"), F.col("blocks")).cast("int")))
+    by_length = Window.partitionBy("token", "block").orderBy("n_shingles")
+    shorter, longer = F.lag("n_shingles").over(by_length), F.lead("n_shingles").over(by_length)
+    size = F.col("n_shingles")
+    beside = F.coalesce(100 * shorter >= percent * size, F.lit(False)) | F.coalesce(100 * size >= percent * longer, F.lit(False))
+    return dealt.withColumn("beside", beside).where("beside or blocks > 1").drop("beside")
+
+
 def _tiles(rest: DataFrame, sets: DataFrame) -> DataFrame:
     """Deal out the sets of each shingle that has several components, so that each pair of
     different components meets in some tile.
