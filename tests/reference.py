@@ -4,7 +4,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["impressions", "subscription_lines", "roster", "saved_dedupe_state"]
+TABLES = ["impressions", "subscription_lines", "roster", "saved_dedupe_state", "feed_arrivals"]
 
 
 def norm(v):
