@@ -8,7 +8,8 @@ the best pruning of the tree, up to a small cost.
 
 Counts are gathered over all training texts by Spark, level by level. The finished nodes are
 hashed into a table of fixed size for the tasks that score; where two want one slot, the one
-seen more often gets it, and the other's context falls back to a shorter one.
+seen more often gets it. N-grams that may need another node of such a slot are scored by a join
+with the stored tree, so the table saves time but takes nothing from the model.
 
 Texts are read as their words in lower case with one blank after each, and an end mark.
 """
@@ -16,7 +17,7 @@ Texts are read as their words in lower case with one blank after each, and an en
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -130,17 +131,19 @@ def _packed(keys, one, own) -> np.ndarray:
 
 @dataclass
 class Model:
-    slots: np.ndarray      # the nodes, see _packed; 0: none
+    slots: np.ndarray      # the common nodes, see _packed; 0: none
+    crowded: np.ndarray    # whether more than one node wanted the slot
     words: np.ndarray      # common words, sorted, and their counts
     counts: np.ndarray
     tokens: int
     distinct: int
     texts: int
     rarer: DataFrame | None = None
+    nodes: DataFrame | None = None
 
 
-def fit(docs: DataFrame) -> Model:
-    """Learn from the whole texts of all rows."""
+def fit(docs: DataFrame, slot_bits: int = SLOT_BITS) -> Model:
+    """Learn from the whole texts of all rows. The table of common nodes has 2 ** ``slot_bits`` slots."""
     counted = stored(in_arrow(docs.select(F.col("text").cast("string")), _counted, "word boolean, key long, n long")
                      .groupBy("word", "key").agg(F.sum("n").alias("n")), "counts")
     bits = F.posexplode(F.expr("transform(sequence(0, 7), k -> shiftright(key, 7 - k) & 1)"))
@@ -158,37 +161,39 @@ def fit(docs: DataFrame) -> Model:
     nodes = levels[0]
     for other in levels[1:]:
         nodes = nodes.unionByName(other)
-    size = (1 << SLOT_BITS) // PARTS
+    size = (1 << slot_bits) // PARTS
 
     def hashed(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             depth, context, node = (batch.column(k).to_numpy() for k in range(3))
             keys = _node_keys(_context_keys(context.view(np.uint64)), depth, node)
-            slot = (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+            slot = (keys >> np.uint64(64 - slot_bits)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(slot // size), pa.array(keys.view(np.int64)), *batch.columns[3:]],
                                              ["part", "key", "seen", "one", "own"])
 
     def filled(batches: Iterator[pa.RecordBatch]):
-        table: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        table: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         for batch in batches:
             part, keys, seen, one, own = (x.to_numpy() for x in batch.columns)
-            slot = (keys.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) % size
+            slot = (keys.view(np.uint64) >> np.uint64(64 - slot_bits)).astype(np.int64) % size
             for p in np.unique(part).tolist():
-                best, slots = table.setdefault(p, (np.zeros(size, np.int64), np.zeros(size, np.uint64)))
+                best, slots, wanted = table.setdefault(p, (np.zeros(size, np.int64), np.zeros(size, np.uint64), np.zeros(size, np.int64)))
                 mine = np.flatnonzero(part == p)
                 mine = mine[np.lexsort((keys[mine], seen[mine]))]
                 at = slot[mine]
+                wanted += np.bincount(at, minlength=size)
                 last = len(at) - 1 - np.unique(at[::-1], return_index=True)[1]  # seen most
                 mine = mine[last][seen[mine[last]] > best[at[last]]]
                 at = slot[mine]
                 best[at], slots[at] = seen[mine], _packed(keys[mine].view(np.uint64), one[mine], own[mine])
-        for p, (_, slots) in table.items():
-            yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int64()), "slots": pa.array([slots.tobytes()], pa.binary())})
+        for p, (_, slots, wanted) in table.items():
+            yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int64()), "slots": pa.array([slots.tobytes()], pa.binary()),
+                                              "crowded": pa.array([(wanted > 1).tobytes()], pa.binary())})
 
     placed = in_arrow(nodes, hashed, "part long, key long, seen long, one double, own double")
-    table = np.zeros((PARTS, size), np.uint64)
-    for part, slots in in_arrow(placed.repartition(PARTS, "part"), filled, "part long, slots binary").collect():
-        table[part] = np.frombuffer(slots, np.uint64)
+    table, crowded = np.zeros((PARTS, size), np.uint64), np.zeros((PARTS, size), bool)
+    for part, slots, several in in_arrow(placed.repartition(PARTS, "part"), filled, "part long, slots binary, crowded binary").collect():
+        table[part], crowded[part] = np.frombuffer(slots, np.uint64), np.frombuffer(several, bool)
 
     words = counted.where("word")
     distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -202,13 +207,15 @@ def fit(docs: DataFrame) -> Model:
     common = words.where(F.floor(F.log2("n") * 4) >= least).select("key", "n").toPandas()
     keys = common["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return Model(table.ravel(), keys[order], common["n"].to_numpy(np.int64)[order], total + texts, distinct + (texts > 0), texts,
-                 words.where(F.floor(F.log2("n") * 4) < least).select("key", "n"))
+    return Model(table.ravel(), crowded.ravel(), keys[order], common["n"].to_numpy(np.int64)[order], total + texts, distinct + (texts > 0), texts,
+                 words.where(F.floor(F.log2("n") * 4) < least).select("key", "n"), placed)
 
 
-def byte_scores(model: Model, grams: np.ndarray) -> np.ndarray:
-    """log10 probability of the last byte of each n-gram after the bytes before it."""
-    total = np.zeros(len(grams))
+def byte_scores(model: Model, grams: np.ndarray, missing: list | None = None, joined: tuple[np.ndarray, ...] | None = None) -> np.ndarray:
+    """log10 probability of the last byte of each n-gram after the bytes before it. NaN where the
+    table may lack a node of it; ``missing`` gets these n-grams and nodes. With ``joined`` (sorted
+    keys of such nodes, their ``one`` and ``own``) there are no such gaps."""
+    total, shift = np.zeros(len(grams)), np.uint64(65 - len(model.slots).bit_length())
     byte = (grams & np.uint64(255)).astype(np.int64)
     contexts = [_context_keys((grams >> np.uint64(8)) & np.uint64((1 << 8 * d) - 1)) for d in range(DEPTH + 1)]
     for k in range(8):
@@ -217,11 +224,22 @@ def byte_scores(model: Model, grams: np.ndarray) -> np.ndarray:
         seen = np.zeros(len(grams), bool)
         for depth in range(DEPTH, -1, -1):
             keys = _node_keys(contexts[depth], depth, node)
-            slot = model.slots[(keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
+            at = (keys >> shift).astype(np.int64)
+            slot = model.slots[at]
             found = (slot ^ keys | np.uint64(1)) & np.uint64(0xFFFF) == 1
             found &= slot != 0
+            lost = ~found & model.crowded[at]
             one = (slot >> np.uint64(32)).astype(np.uint32).view(np.float32)
-            own = np.where(seen, (slot >> np.uint64(16) & np.uint64(0xFFFF)) / 65535, 1)
+            own = (slot >> np.uint64(16) & np.uint64(0xFFFF)) / 65535
+            if missing is not None:
+                missing.append((grams[lost], keys[lost]))
+            if joined is None:
+                total[lost] = np.nan
+            elif len(joined[0]):
+                place = np.minimum(np.searchsorted(joined[0], keys), len(joined[0]) - 1)
+                lost &= joined[0][place] == keys
+                one, own, found = np.where(lost, joined[1][place], one), np.where(lost, joined[2][place], own), found | lost
+            own = np.where(seen, own, 1)
             chance = np.where(found, own * one + (1 - own) * chance, chance)
             seen |= found
         chance = np.clip(chance, 1e-7, 1 - 1e-7)
@@ -229,6 +247,28 @@ def byte_scores(model: Model, grams: np.ndarray) -> np.ndarray:
     return total
 
 
+def _tree_scores(keys: DataFrame, nodes: DataFrame, shared) -> DataFrame:
+    """``byte_scores`` of distinct n-grams (key), the nodes that the table lacks joined from the
+    tree: (key, gram_score)."""
+    def lacking(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            missing: list[tuple[np.ndarray, np.ndarray]] = []
+            byte_scores(shared.value, batch.column(0).to_numpy().view(np.uint64), missing)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in zip(*missing, strict=True)], ["key", "node"])
+
+    def scored(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            node, one, own = batch.column(1).flatten().flatten()
+            node, first = np.unique(node.to_numpy().view(np.uint64), return_index=True)
+            joined = node, one.to_numpy()[first], own.to_numpy()[first]
+            scores = byte_scores(shared.value, batch.column(0).to_numpy().view(np.uint64), joined=joined)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["key", "gram_score"])
+
+    found = (in_arrow(keys, lacking, "key long, node long").join(nodes.select(F.col("key").alias("node"), "one", "own"), "node", "left")
+             .groupBy("key").agg(F.collect_list(F.when(F.col("one").isNotNull(), F.struct("node", "one", "own"))).alias("nodes")))
+    return in_arrow(found, scored, "key long, gram_score double")
+
+
 class _Remembered:
     """Scores of the n-grams a task has met, up to a bound; then it starts afresh."""
 
@@ -254,9 +294,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     ``n_bytes`` (bytes scored, the end mark included), ``n_tokens`` (words and one end), ``n_known`` (those that
     training texts have) and ``base_score``, the log10 probability by single-word counts with half a
     count added to each. A null or empty text is an end alone. Other columns are ignored."""
-    rarer, model.rarer = model.rarer, None
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    model.rarer = rarer
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, rarer=None, nodes=None))
     whole = model.tokens + 0.5 * (model.distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]):
@@ -266,7 +304,11 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             n = batch.num_rows
             grams, text, words, owner = byte_stream(batch.column(1))
             keys, inverse = np.unique(grams, return_inverse=True)
-            scores = np.bincount(text, remembered.of(keys)[inverse], n)
+            scores = remembered.of(keys)[inverse]
+            open_ones = np.isnan(scores)
+            grams, their_text = grams[open_ones].view(np.int64), text[open_ones]
+            scores = np.bincount(text, np.where(open_ones, 0, scores), n)
+            gram_ends = np.concatenate(([0], np.cumsum(np.bincount(their_text, minlength=n)))).astype(np.int32)
             keys, inverse = np.unique(words, return_inverse=True)
             at = np.minimum(np.searchsorted(fitted.words, keys), max(len(fitted.words) - 1, 0))
             common = fitted.words[at] == keys if len(fitted.words) else np.zeros(len(keys), bool)
@@ -279,17 +321,20 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores), pa.array(np.bincount(text, minlength=n)), pa.array(tokens),
                  pa.array(np.bincount(owner[known], minlength=n) + (fitted.texts > 0)), pa.array(base + np.log10((fitted.texts + 0.5) / whole)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))],
-                ["doc_id", "score", "n_bytes", "n_tokens", "n_known", "base_score", "rare"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(rare)), pa.ListArray.from_arrays(pa.array(gram_ends), pa.array(grams))],
+                ["doc_id", "score", "n_bytes", "n_tokens", "n_known", "base_score", "rare", "grams"])
 
     scored = stored(in_arrow(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run,
-                             "doc_id long, score double, n_bytes long, n_tokens long, n_known long, base_score double, rare array<long>")
+                             "doc_id long, score double, n_bytes long, n_tokens long, n_known long, base_score double, rare array<long>, grams array<long>")
                     .withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = scored.select("row", F.explode("rare").alias("key")).groupBy("key", "row").agg(F.count("*").alias("times"))
     count = F.coalesce("n", F.lit(0))
     more = (rare.join(model.rarer, "key", "left").groupBy("row")
             .agg(F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("known"),
                  F.sum(F.col("times") * F.log10((count + 0.5) / F.lit(whole))).alias("base")))
-    return scored.join(more, "row", "left").select(
-        "doc_id", "score", "n_bytes", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+    grams = scored.select("row", F.explode("grams").alias("key")).groupBy("key", "row").agg(F.count("*").alias("times"))
+    missing = (grams.join(_tree_scores(grams.select("key").distinct(), model.nodes, shared), "key").groupBy("row")
+               .agg(F.sum(F.col("times") * F.col("gram_score")).alias("missing")))
+    return scored.join(more, "row", "left").join(missing, "row", "left").select(
+        "doc_id", (F.col("score") + F.coalesce("missing", F.lit(0.0))).alias("score"), "n_bytes", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         (F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"))
