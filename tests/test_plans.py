@@ -1,5 +1,4 @@
-"""Plan shapes: one exchange in the dedupe, no Python or Cartesian product in delivery,
-and bounded streaming state."""
+"""Plan shapes: one exchange in the dedupe, no Python or Cartesian product in delivery."""
 
 import datetime as dt
 import os
@@ -7,9 +6,7 @@ import os
 from helpers import impressions
 from tidepool.operators.dedupe import dedupe
 from tidepool.plans import delivery_jobs, inputs
-from tidepool.session import new_run_dir
 from tidepool.sources.tables import once_per_seq
-from tidepool.streaming.engines import DedupeStream
 
 
 def plan(df):
@@ -36,18 +33,6 @@ def test_delivery_plan_stays_in_the_jvm(spark, data_root):
     assert "ReadSchema: struct<seq:bigint,ts:timestamp,line:string>" in p
 
 
-def test_stream_state_forgets_expired_keys(spark):
-    work = new_run_dir(spark, "test-state-size")
-    engine = DedupeStream(spark, work, lateness=dt.timedelta(seconds=2))
-    engine.process(impressions(spark, [(k, 0, k) for k in range(1, 6)]), 0)
-    # much later rows of one key move the watermark far past the others
-    engine.process(impressions(spark, [(1, 60_000, 100), (1, 61_000, 101)]), 1)
-    engine.process(impressions(spark, [(1, 120_000, 102)]), 2)
-    state = engine.load_state(3)
-    assert [r.tweet_id for r in state["kept_state"].collect()] in ([], [1])
-    assert state["pending"].count() == 1  # only rows inside the lateness are held
-
-
 def test_day_filter_reaches_the_scan(spark, data_root):
     from pyspark.sql import functions as F
     day = dt.datetime(2026, 2, 3)

@@ -1,176 +1,200 @@
-"""Streaming engines: micro-batch splits, disorder within the lateness, late
-subscriptions, replays and restarts."""
+"""Live streams: each job against its reference SQL, and hand cases on disorder, restarts, late
+subscriptions, feeds without numbers, and what the state keeps."""
 
 import datetime as dt
+import os
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from helpers import at, impressions, kept_seqs, model_dedupe
+from reference import duck, rows
+from tidepool.operators.fanout import fan_out
+from tidepool.operators.subscriptions import parse_subscriptions, registry
+from tidepool.plans import stream_jobs as sj
 from tidepool.session import new_run_dir
 from tidepool.sources.replay import stage_slices
-from tidepool.sources.tables import FEED_SCHEMA, ROSTER_SCHEMA
-from tidepool.streaming.engines import DedupeStream, FanoutStream
-from tidepool.streaming.runner import impression_stream, run_available
+from tidepool.sources.tables import FEED_SCHEMA, IMPRESSION_SCHEMA, ROSTER_SCHEMA, read_feed, read_impressions
+from tidepool.streaming import feed
+from tidepool.streaming.dedupe import dedupe_arrivals_stream, dedupe_stream, starting_state, suppressed_keys, waiting_rows
+from tidepool.streaming.joins import fan_out_stream
+from tidepool.streaming.queries import run_available
 
 LATE = dt.timedelta(seconds=5)
 
-
-def _arrivals(spark, rows, delays):
-    """Impressions whose arrival time is event time plus a per-row delay (ms)."""
-    df = impressions(spark, rows)
-    d = spark.createDataFrame([(seq, ms) for (_, _, seq), ms in zip(rows, delays)],
-                              "seq bigint, delay long")
-    return (df.join(d, "seq")
-              .withColumn("ingest_ts", F.col("ts") + F.make_interval(
-                  secs=(F.col("delay") / 1000).cast("decimal(18,6)")))
-              .drop("delay"))
-
-
-@pytest.mark.parametrize("slices", [2, 6])
-def test_dedupe_stream_equals_batch_under_disorder(spark, slices):
-    rows = [(i % 3, i * 400, i) for i in range(60)]
-    delays = [(i * 7919) % 3000 for i in range(60)]  # up to 3 s late, lateness 5 s
-    df = _arrivals(spark, rows, delays)
-    df = df.unionByName(df.where(F.col("seq") % 10 == 0))  # redelivered copies
-    work = new_run_dir(spark, "test-dedupe-stream")
-    src = f"{work}/in"
-    stage_slices(df, ["ingest_ts", "seq"], src, slices)
-    run_available(impression_stream(spark, src), DedupeStream(spark, work, lateness=LATE),
-                  f"{work}/ckpt")
-    engine = DedupeStream(spark, work, lateness=LATE)
-    engine.finish()
-    engine.finish()  # a second end changes nothing
-    assert kept_seqs(engine.output()) == model_dedupe(rows, 1000)
-
-
-def test_replayed_micro_batch_writes_nothing_twice(spark):
-    rows = [(1, i * 300, i) for i in range(20)]
-    work = new_run_dir(spark, "test-replay")
-    engine = DedupeStream(spark, work, lateness=LATE)
-    batch = impressions(spark, rows)
-    engine.process(batch, 0)
-    engine.process(batch, 0)
-    engine.finish()
-    assert kept_seqs(engine.output()) == model_dedupe(rows, 1000)
-
-
-def test_late_subscription_reaches_earlier_impression(spark):
-    work = new_run_dir(spark, "test-fanout")
-    roster = spark.createDataFrame([("google",)], ROSTER_SCHEMA)
-    engine = FanoutStream(spark, work, roster=roster, lateness=dt.timedelta(hours=1))
-    imp = impressions(spark, [(5, 1000, 1), (5, 5000, 2)]).withColumn("kind", F.lit("i"))
-    line = lambda seq, ms, text: spark.createDataFrame([(seq, at(ms), text)], FEED_SCHEMA) \
-        .withColumn("kind", F.lit("l"))
-    b0 = imp.unionByName(line(10, 3000, "Google 5"), allowMissingColumns=True)
-    engine.process(b0, 0)  # delivers seq 2 only
-    b1 = line(11, 500, "GOOGLE 5").unionByName(imp.limit(0), allowMissingColumns=True)
-    engine.process(b1, 1)  # a late line with an older time now reaches seq 1
-    engine.process(b1, 1)
-    engine.finish()
-    got = sorted((r.customer, r.seq, r.route) for r in engine.output().collect())
-    assert got == [("google", 1, "customer-google"), ("google", 2, "customer-google")]
-
-
-def test_registry_stream_compacts_and_equals_batch_registry(spark):
-    from tidepool.operators.subscriptions import parse_subscriptions, registry
-    from tidepool.streaming.engines import RegistryStream
-    # made-up feed lines: repeats, case variants, a late line with an older time, a reject
-    lines = [(0, 500, "Google 5"), (1, 600, "apple 5"), (2, 100, "GOOGLE 5"),
-             (3, 700, "Google 6"), (4, 800, "bad"), (5, 50, "apple 5"), (6, 900, "x 7"),
-             (7, 950, "Apple 6"), (8, 20, "google 6")]
-    work = new_run_dir(spark, "test-registry-stream")
-    engine = RegistryStream(spark, work)
-    engine.compact_every = 2
-    for b, chunk in enumerate([lines[0:2], lines[2:4], lines[4:6], lines[6:8], lines[8:]]):
-        df = spark.createDataFrame([(s, at(ms), t) for s, ms, t in chunk], FEED_SCHEMA)
-        engine.process(df, b)
-        engine.process(df, b)  # replay: no effect
-    all_lines = spark.createDataFrame([(s, at(ms), t) for s, ms, t in lines], FEED_SCHEMA)
-    want = sorted(tuple(r) for r in registry(parse_subscriptions(all_lines)[0])
-                  .select("tweet_id", "customer", "since").collect())
-    assert sorted(tuple(r) for r in engine.current().collect()) == want
-    notices = sorted((r.tweet_id, r.customer, r.seq) for r in engine.notices().collect())
-    assert notices == [(5, "apple", 1), (5, "google", 0), (6, "apple", 7), (6, "google", 3),
-                       (7, "x", 6)]
-
-
-def test_native_stream_join_equals_batch_fanout(spark):
-    from tidepool.operators.fanout import fan_out
-    from tidepool.operators.subscriptions import parse_subscriptions, registry
-    from tidepool.sources.tables import read_feed, read_impressions
-    from tidepool.streaming.joins import fan_out_stream
-    rows = [(5, 1000 + i * 700, i) for i in range(30)] + [(6, 5000, 100), (7, 9000, 101)]
-    imps = impressions(spark, rows)
-    imps = imps.unionByName(imps.where(F.col("seq") == 3))  # a redelivered copy
-    # made-up feed lines: a repeat, a case variant, and one received after impressions
-    feed = spark.createDataFrame(
-        [(1, at(2000), "Google 5"), (2, at(4000), "GOOGLE 5"), (3, at(500), "apple 6"),
-         (4, at(8000), "x 7"), (5, at(12000), "Apple 5")], FEED_SCHEMA)
-    work = new_run_dir(spark, "test-native-join")
-    stage_slices(imps, ["ingest_ts", "seq"], f"{work}/imp", 3)
-    stage_slices(feed, ["seq"], f"{work}/feed", 3)
-    out = fan_out_stream(
-        read_impressions(spark, f"{work}/imp", streaming=True, max_files_per_trigger=1),
-        read_feed(spark, f"{work}/feed", streaming=True, max_files_per_trigger=1),
-        lateness=dt.timedelta(minutes=1))
-    q = (out.writeStream.format("parquet").option("checkpointLocation", f"{work}/ckpt")
-         .trigger(availableNow=True).start(f"{work}/out"))
-    q.awaitTermination()
-    got = sorted((r.customer, r.seq) for r in spark.read.parquet(f"{work}/out").collect())
-    want = sorted((r.customer, r.seq) for r in fan_out(
-        impressions(spark, rows), registry(parse_subscriptions(feed)[0])).collect())
-    assert got == want
-
-
-def test_short_lateness_discards_late_rows_then_dedupes(spark):
-    # made-up arrival batches; some rows arrive far behind the newest time already seen
-    batches = [
-        [(1, 0, 1), (2, 100, 2), (1, 1500, 3)],
-        [(1, 60_000, 4), (2, 900, 5), (1, 2200, 6)],     # 900 and 2200 are behind by > 10 s
-        [(2, 61_000, 7), (1, 60_500, 8), (1, 59_000, 9)],  # 59_000 is within the lateness
-    ]
-    lateness_ms = 10_000
-    work = new_run_dir(spark, "test-short-lateness")
-    engine = DedupeStream(spark, work, lateness=dt.timedelta(milliseconds=lateness_ms))
-    kept_rows, newest = [], None
-    for b, rows in enumerate(batches):
-        engine.process(impressions(spark, rows), b)
-        on_time = [r for r in rows if newest is None or r[1] >= newest - lateness_ms]
-        kept_rows += on_time
-        newest = max([newest or 0] + [r[1] for r in rows])
-    engine.finish()
-    assert kept_seqs(engine.output()) == model_dedupe(kept_rows, 1000)
-    assert 5 not in kept_seqs(engine.output()) and 6 not in kept_seqs(engine.output())
-
-
-def test_crashed_attempt_stays_invisible(spark):
-    rows = [(1, i * 700, i) for i in range(10)]
-    work = new_run_dir(spark, "test-crash")
-    engine = DedupeStream(spark, work, lateness=LATE)
-    batch = impressions(spark, rows)
-    # an attempt that wrote output and then died before committing
-    junk = batch.select(*batch.columns, F.lit("junk").alias("text"))
-    engine.write(junk, "kept", 0, "crashed-attempt")
-    engine.process(batch, 0)
-    engine.finish()
-    out = engine.output()
-    assert kept_seqs(out) == model_dedupe(rows, 1000)
-    assert out.where(F.col("text") == "junk").count() == 0
-
-
-def test_old_state_versions_are_pruned(spark):
-    import os
-    from tidepool.session import local_path
-    work = new_run_dir(spark, "test-prune")
-    engine = DedupeStream(spark, work, lateness=LATE)
-    rows = [(1, i * 300, i) for i in range(40)]
-    for b in range(5):
-        engine.process(impressions(spark, rows[b * 8:(b + 1) * 8]), b)
-    pending = os.path.join(local_path(work), "state", "pending")
-    assert sorted(os.listdir(pending)) == ["batch=3", "batch=4"]
-    # a new instance (a restart) resumes from the kept versions
-    engine = DedupeStream(spark, work, lateness=LATE)
-    engine.finish()
-    assert kept_seqs(engine.output()) == model_dedupe(rows, 1000)
+JOBS = [
+    (sj.dedupe_job_stream, sj.DEDUPE_STREAM_SQL),
+    (sj.resume_dedupe_job, sj.DEDUPE_STREAM_SQL),
+    (sj.rescale_dedupe_job, sj.DEDUPE_STREAM_SQL),
+    (sj.dedupe_backfill_handover, sj.HANDOVER_SQL),
+    (sj.dedupe_by_arrival_time_stream, sj.ARRIVAL_STREAM_SQL),
+    (sj.dedupe_by_tweet_and_task_stream, sj.TWEET_AND_TASK_STREAM_SQL),
+    (sj.dedupe_stream_state, sj.STREAM_STATE_SQL),
+    (sj.fanout_impressions_stream, sj.FANOUT_STREAM_SQL),
+    (sj.delivery_job_stream, sj.DELIVERY_STREAM_SQL),
+    (sj.resume_delivery_job, sj.DELIVERY_STREAM_SQL),
+    (sj.deduped_delivery_job_stream, sj.DEDUPED_DELIVERY_STREAM_SQL),
+    (sj.resume_deduped_delivery_job, sj.DEDUPED_DELIVERY_STREAM_SQL),
+    (sj.delivery_stream_stored_registry, sj.DELIVERY_STREAM_SQL),
+    (sj.activation_notices, sj.NOTICES_SQL),
+    (sj.subscription_registry_stream, sj.REGISTRY_STREAM_SQL),
+]
+
+
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+@pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
+def test_job_matches_reference(spark, data_root, monkeypatch, job, sql):
+    monkeypatch.setattr(sj, "MICRO_BATCHES", 2)
+    data_dir = os.path.join(data_root, "sf0.001")
+    assert rows(job(spark, data_dir)) == duck(data_dir, sql)
+
+
+class Live:
+    """A folder of impressions and the dedupe running on it."""
+
+    def __init__(self, spark, make, name="kept"):
+        self.spark, self.make, self.name, self.next_ms = spark, make, name, None
+        self.work = new_run_dir(spark, "test-live")
+
+    def add(self, df, slices=1):
+        self.next_ms = stage_slices(df, ["ingest_ts", "seq"], f"{self.work}/in", slices, self.next_ms)
+        return self
+
+    def beat(self, when):
+        row = self.spark.createDataFrame([(None, None, when, None, None)], IMPRESSION_SCHEMA)
+        return self.add(row)
+
+    def run(self):
+        stream = self.make(read_impressions(self.spark, f"{self.work}/in", streaming=True, max_files_per_trigger=1))
+        run_available(stream, f"{self.work}/{self.name}", self.checkpoint)
+        return self.spark.read.schema(IMPRESSION_SCHEMA).parquet(f"{self.work}/{self.name}")
+
+    @property
+    def checkpoint(self):
+        return f"{self.work}/checkpoint-{self.name}"
+
+
+def test_dedupe_under_disorder_copies_and_null_keys(spark):
+    events = [(i % 3 or None, i * 400, i) for i in range(60)]
+    delay = F.pmod(F.col("seq") * 7919, F.lit(3000))  # up to 3 s late; 5 s are allowed
+    df = impressions(spark, events).withColumn("ingest_ts", F.timestamp_micros(F.unix_micros("ts") + delay * 1000))
+    df = df.unionByName(df.where("seq % 10 = 0"))  # delivered again
+    live = Live(spark, lambda s: dedupe_stream(s, "tweet_id", 1000, LATE, lanes=4)).add(df, 3)
+    undecided = live.run().count()
+    # a restart, from which the heartbeat releases what still waits
+    kept = live.beat(sj.END).run()
+    assert undecided < kept.count()
+    assert kept_seqs(kept) == model_dedupe(events, 1000)
+
+
+def test_state_is_readable_and_forgets(spark):
+    events = [(1, 0, 1), (2, 100, 2), (None, 200, 3), (1, 500, 4), (1, 5500, 5)]
+    live = Live(spark, lambda s: dedupe_stream(s, "tweet_id", 1000, LATE, lanes=4)).add(impressions(spark, events))
+    live.beat(at(5601)).run()  # decides up to 600 ms
+    found = suppressed_keys(spark, live.checkpoint, at(600), 1000).collect()
+    assert sorted(((r.tweet_id, r.last_kept) for r in found), key=str) == [(1, at(0)), (2, at(100)), (None, at(200))]
+    assert kept_seqs(waiting_rows(spark, live.checkpoint, impressions(spark, []))) == [5]
+    live.beat(at(60_000)).run()
+    state = spark.read.format("statestore").option("stateVarName", "kept").load(live.checkpoint)
+    assert state.count() == 0
+
+
+def test_a_moved_stream_judges_old_and_new_rows_together(spark):
+    before, after = [(1, 0, 1), (1, 3000, 4)], [(1, 2500, 3), (1, 900, 2), (1, 3600, 5)]
+    make = lambda s: dedupe_stream(s, "tweet_id", 1000, LATE, lanes=4)
+    old = Live(spark, make).add(impressions(spark, before)).beat(at(5500))
+    first = old.run()
+    none = impressions(spark, [])
+    kept = suppressed_keys(spark, old.checkpoint, at(0), 1000)
+    state = starting_state(none, "tweet_id", kept, waiting_rows(spark, old.checkpoint, none), lanes=4)
+    new = Live(spark, lambda s: dedupe_stream(s, "tweet_id", 1000, LATE, initial_state=state, lanes=4))
+    second = new.add(impressions(spark, after)).beat(sj.END).run()
+    assert kept_seqs(first) == [1]
+    assert kept_seqs(first.unionByName(second)) == model_dedupe(before + after, 1000) == [1, 3, 5]
+
+
+def test_arrivals_are_decided_in_their_micro_batch(spark):
+    live = Live(spark, lambda s: dedupe_arrivals_stream(s, "tweet_id", 1000, lanes=4))
+    assert kept_seqs(live.add(impressions(spark, [(1, 0, 1), (1, 900, 2), (2, 900, 3)])).run()) == [1, 3]
+    # 2 comes again, 4 is within a second of a row kept before the restart, 5 is not
+    more = impressions(spark, [(1, 900, 2), (2, 1800, 4), (1, 1000, 5)])
+    assert kept_seqs(live.add(more).run()) == [1, 3, 5]
+
+
+def test_zero_ttl_keeps_all_and_short_lateness_discards(spark):
+    live = Live(spark, lambda s: dedupe_stream(s, "tweet_id", 0, LATE, lanes=2))
+    assert kept_seqs(live.add(impressions(spark, [(1, 0, 1), (1, 0, 2)])).beat(sj.END).run()) == [1, 2]
+    live = Live(spark, lambda s: dedupe_stream(s, "tweet_id", 1000, LATE, lanes=2))
+    live.add(impressions(spark, [(1, 60_000, 1)])).run()
+    assert kept_seqs(live.add(impressions(spark, [(1, 1000, 2), (1, 58_000, 3)])).beat(sj.END).run()) == [1, 3]
+
+
+def _fan_out(spark, batches, **options):
+    """Run the live fan-out over micro-batches of (impressions, feed lines)."""
+    work, ms = new_run_dir(spark, "test-fan-out"), None
+    for imps, lines in batches:
+        stage_slices(impressions(spark, imps), ["seq"], f"{work}/imp", 1, ms)
+        df = spark.createDataFrame([(seq, at(t), text) for seq, t, text in lines], FEED_SCHEMA)
+        ms = stage_slices(df, ["seq"], f"{work}/feed", 1, ms)
+        out = fan_out_stream(read_impressions(spark, f"{work}/imp", streaming=True),
+                             read_feed(spark, f"{work}/feed", streaming=True), dt.timedelta(minutes=1), **options)
+        run_available(out, f"{work}/out", f"{work}/checkpoint")
+    return sorted((r.customer, r.seq) for r in spark.read.parquet(f"{work}/out").collect())
+
+
+def test_late_and_repeated_lines_reach_earlier_impressions_once(spark):
+    # made-up feed lines: a repeat in other case, and one older than impressions seen before it
+    roster = spark.createDataFrame([("Google",)], ROSTER_SCHEMA)
+    batches = [([(5, 1000, 1), (5, 5000, 2)], [(10, 3000, "Google 5"), (11, 0, "other 5")]),
+               ([(5, 5000, 2)], [(12, 500, "GOOGLE 5"), (13, 4000, "google 5")])]
+    assert _fan_out(spark, batches, roster=roster) == [("google", 1), ("google", 2)]
+
+
+def test_lines_without_numbers_all_count(spark):
+    # made-up lines of a plain text feed
+    lines = [(None, 0, "a 5"), (None, 0, "b 5"), (None, 0, "c 5"), (None, 0, "junk")]
+    assert _fan_out(spark, [([(5, 1000, 1)], lines)]) == [("a", 1), ("b", 1), ("c", 1)]
+
+
+def test_a_hot_tweet_is_matched_in_several_parts(spark):
+    imps = impressions(spark, [(5, i, i) for i in range(200)])
+    lines = spark.createDataFrame([(1, at(0), "a 5")], FEED_SCHEMA)  # made-up line
+    from tidepool.streaming.joins import match_salted
+    subs, _ = parse_subscriptions(lines)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", 16)
+        parts = match_salted(imps, subs).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(parts) >= 4 and sum(r["count"] for r in parts) == 200
+    assert match_salted(imps, subs).count() == fan_out(imps, registry(subs)).count()
+
+
+def test_registry_and_quarantine_over_restarts(spark):
+    # made-up feed lines: repeats, other case, lines with an older time, rejects (one twice)
+    lines = [(0, 500, "Google 5"), (1, 600, "apple 5"), (2, 100, "GOOGLE 5"), (3, 700, "Google 6"), (4, 800, "bad"),
+             (4, 800, "bad"), (5, 50, "apple 5"), (6, 900, "x 7"), (7, 950, None), (8, 20, "google 6")]
+    work, ms = new_run_dir(spark, "test-registry"), None
+    for some in (lines[:5], lines[5:]):
+        df = spark.createDataFrame([(s, at(t), text) for s, t, text in some], FEED_SCHEMA)
+        ms = stage_slices(df, ["seq"], f"{work}/in", 1, ms)
+        stream = lambda: read_feed(spark, f"{work}/in", streaming=True)
+        run_available(feed.registry_changes(stream()), f"{work}/changes", f"{work}/checkpoint")
+        run_available(feed.rejected_lines(stream(), LATE), f"{work}/bad", f"{work}/checkpoint-bad")
+    changes = spark.read.parquet(f"{work}/changes")
+    whole = spark.createDataFrame([(s, at(t), text) for s, t, text in lines], FEED_SCHEMA)
+    want = registry(parse_subscriptions(whole)[0]).select("tweet_id", "customer", "since")
+    assert sorted(map(tuple, feed.current_registry(changes).collect())) == sorted(map(tuple, want.collect()))
+    assert sorted((r.tweet_id, r.customer, r.seq) for r in feed.first_notices(changes).collect()) == [
+        (5, "apple", 1), (5, "google", 0), (6, "google", 3), (7, "x", 6)]
+    assert sorted(r.seq for r in spark.read.parquet(f"{work}/bad").collect()) == [4, 7]
