@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import byte_pairs, contamination, context_tree, nearest, passages, repeated_bytes, secrets, sharding, toxicity
+from tidepool.llm import byte_pairs, contamination, context_tree, nearest, packing, passages, phrases, repeated_bytes, secrets, sharding, toxicity
 from tidepool.llm import near_duplicates as near
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -97,3 +97,15 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def passages_of_earlier_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 40 words or more that an earlier document has too, at least 80% alike."""
     return passages.shared_passages(table(spark, sf_dir, "documents"), least_words=40, percent=80)
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language, of those that occur 100 times."""
+    found = phrases.collocations(table(spark, sf_dir, "documents"), least=100, top=2000)
+    return found.withColumn("rank", F.col("rank").cast("long"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2,048 tokens."""
+    ranks = byte_pairs.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS))
+    return packing.pack(packing.pieces(table(spark, sf_dir, "documents"), ranks, limit=2048), limit=2048)
