@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tidepool.llm.phrases import HatTrie, collocations
+from tidepool.llm.text_arrays import mix
 
 
 def plain(rows, least, top):
@@ -54,21 +56,23 @@ def test_empty_table(spark):
 
 
 def test_containers_burst_and_subtrees_leave_whole():
-    trie = HatTrie(burst=3, most=20)
-    want = Counter()
-    runs = []
-    for i in range(400):
-        phrase = tuple((i * k) % 7 for k in range(1, i % 4 + 2))
-        trie.add([phrase], [1])
-        want[phrase] += 1
-        if trie.full():
-            run = trie.spill()
-            assert run == sorted(run)
-            assert not {p[0] for p, _ in run} & set(trie.root)
-            runs += run
-    runs += trie.spill(everything=True)
-    assert trie.held == 0
-    got = Counter()
-    for phrase, n in runs:
-        got[phrase] += n
-    assert got == want
+    rng = np.random.default_rng(1)
+    trie, want, got, burst = HatTrie(2, burst=50, most=400), Counter(), Counter(), False
+    words = mix(np.arange(40, dtype=np.uint64))
+
+    def take(runs):
+        for keys, counts, ids in runs:
+            assert (np.diff(keys.astype(object)) > 0).all()
+            for n, *phrase in zip(counts.tolist(), *ids.tolist(), strict=True):
+                got[tuple(phrase)] += n
+
+    for _ in range(30):
+        ids = words[rng.integers(0, 40, (2, 100)) ** 2 // 40]
+        want.update(zip(*ids.tolist(), strict=True))
+        trie.add(mix(ids[0] * np.uint64(3) + ids[1]), np.ones(100, np.int64), ids)
+        burst |= any(isinstance(node, list) for node in trie.root)
+        take(trie.spill())
+        assert trie.held() <= 500
+    assert got and burst
+    take(trie.spill(everything=True))
+    assert trie.held() == 0 and got == want

@@ -1,13 +1,14 @@
 """Phrases of two to five words that occur together far more often than their parts suggest.
 
-Each task counts phrases in a HAT-trie: a shallow trie of word ids whose leaves are hash containers.
-A container that grows too large bursts into one for each next word. When the trie is full, its
-largest subtrees leave it whole, as sorted runs of counted phrases, and Spark adds up the runs.
+Each task counts phrases in a HAT-trie: a shallow trie of word ids whose leaves are containers of
+hashed phrases. A container that grows too large bursts into several by the next word. When the trie
+is full, its largest subtrees leave it whole, as sorted runs of counted phrases, and Spark adds up
+the runs.
 
-A frequent phrase has frequent words and frequent pairs. So words are counted first, then pairs of
-frequent words, then longer phrases of frequent pairs. What is frequent travels as a bit field of
-fixed size over hashes: two hashes that share a bit cost work, never a wrong count, as the last pass
-counts the phrases themselves.
+A frequent phrase has only frequent parts. So words are counted first, then pairs of frequent words,
+then triples of frequent pairs, and last, as text, phrases of frequent triples. What is frequent
+travels as a bit field of fixed size over hashes: two hashes that share a bit cost work, never a
+wrong count, as the last pass counts the phrases themselves.
 
 Rows: a null text counts as empty, a null ``lang`` as ``und``. Repeated rows count each time. An empty
 table gives no phrases. Other columns are ignored.
@@ -27,8 +28,9 @@ from tidepool.llm.stages import in_arrow, stored
 from tidepool.llm.text_arrays import byte_view, gram_hashes, mix, rolling_sums, slices, span_hashes
 
 LONGEST = 5
-BURST = 4096        # phrases in a container before it bursts
-MOST = 1_000_000    # phrases in a task's trie before subtrees leave it
+BURST = 1 << 17     # phrases in a container before it bursts
+MOST = 1 << 21      # phrases in a task's trie before subtrees leave it
+WAYS = 4            # a container bursts into 2**WAYS, by that many bits of the next word's id
 BITS = 26           # the bit fields have 2**BITS bits
 SALTS = 64          # groups in which the best phrases of a language are looked for first
 
@@ -38,56 +40,78 @@ _CUT = np.zeros(256, bool)
 _CUT[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 
 
-class Branch(dict):
-    """An inner node: what follows, by next word id; None leads to the phrase that ends here."""
+class Container:
+    """Phrases as arrays: hash, count and a row of ids for each word."""
+
+    def __init__(self):
+        self.parts, self.size = [], 0
+
+    def add(self, rows: tuple) -> None:
+        self.parts.append(rows)
+        self.size += len(rows[0])
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each phrase once, in the order of the hashes."""
+        keys, counts, ids = (np.concatenate(x, axis=-1) for x in zip(*self.parts, strict=True))
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.concatenate(([True], np.diff(keys[order]) != 0)))
+        rows = keys[order[first]], np.add.reduceat(counts[order], first), ids[:, order[first]]
+        self.parts, self.size = [rows], len(first)
+        return rows
 
 
 class HatTrie:
-    """Counts of phrases, each a tuple of word ids."""
-
-    def __init__(self, burst: int = BURST, most: int = MOST):
-        self.burst, self.most = burst, most
-        self.root, self.held = Branch(), 0
-
-    def add(self, phrases, counts) -> None:
-        root, burst = self.root, self.burst
-        for phrase, n in zip(phrases, counts, strict=True):
-            above, word, depth = root, phrase[0], 1
-            box = root.get(word)
-            while type(box) is Branch:
-                above, word = box, phrase[depth] if depth < len(phrase) else None
-                box, depth = box.get(word), depth + 1
-            if box is None:
-                above[word] = {phrase: n}
-                self.held += 1
-            elif phrase in box:
-                box[phrase] += n
-            else:
-                box[phrase] = n
-                self.held += 1
-                if len(box) > burst and word is not None:
-                    split = above[word] = Branch()
-                    for held, m in box.items():
-                        split.setdefault(held[depth] if depth < len(held) else None, {})[held] = m
-
-    def full(self) -> bool:
-        return self.held > self.most
-
-    def spill(self, everything: bool = False) -> list[tuple[tuple[int, ...], int]]:
-        """Take out subtrees, the largest first, until half the room is free; in sorted order."""
-        found = {word: self._phrases(box) for word, box in self.root.items()}
-        runs, left = [], self.held
-        for word in sorted(found, key=lambda w: -len(found[w])):
+    """Counts of phrases of ``size`` words."""
+
+    def __init__(self, size: int, burst: int = BURST, most: int = MOST):
+        self.size, self.burst, self.most = size, burst, most
+        self.root = [Container() for _ in range(1 << WAYS)]
+
+    def add(self, keys: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
+        """Add phrases by hash, count and ids (a row for each word)."""
+        if len(keys):
+            self._deal(self.root, 0, (keys, counts, ids))
+
+    def _deal(self, branch: list, depth: int, rows: tuple) -> None:
+        keys, counts, ids = rows
+        way = (ids[depth] >> np.uint64(64 - WAYS)).astype(np.uint8)
+        order = np.argsort(way, kind="stable")
+        cuts = np.searchsorted(way[order], np.arange(len(branch) + 1)).tolist()
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+            if a == b:
+                continue
+            part = order[a:b]
+            some = keys[part], counts[part], ids[:, part]
+            if isinstance(branch[i], list):
+                self._deal(branch[i], depth + 1, some)
+                continue
+            box = branch[i]
+            box.add(some)
+            if box.size > 2 * self.burst:
+                held = box.merged()
+                if box.size > self.burst and depth + 1 < self.size:
+                    branch[i] = [Container() for _ in range(1 << WAYS)]
+                    self._deal(branch[i], depth + 1, held)
+
+    def _boxes(self, node) -> list[Container]:
+        return [b for child in node for b in self._boxes(child)] if isinstance(node, list) else [node] if node.size else []
+
+    def held(self) -> int:
+        return sum(box.size for box in self._boxes(self.root))
+
+    def spill(self, everything: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Once the trie is full, take out subtrees, the largest first, until half the room is free."""
+        left = self.held()
+        if not everything and left <= self.most:
+            return
+        size = [sum(b.size for b in self._boxes(node)) for node in self.root]
+        for i in sorted(range(len(size)), key=lambda i: -size[i]):
             if not everything and left * 2 <= self.most:
                 break
-            left -= len(found[word])
-            del self.root[word]
-            runs += found[word]
-        self.held = left
-        return sorted(runs)
-
-    def _phrases(self, box) -> list:
-        return [x for b in box.values() for x in self._phrases(b)] if type(box) is Branch else list(box.items())
+            left -= size[i]
+            for box in self._boxes(self.root[i]):
+                yield box.merged()
+            self.root[i] = Container()
 
 
 def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -115,50 +139,47 @@ def _word_ids(batch: pa.RecordBatch):
     return data, starts, ends, row, piece, ids
 
 
-def _count(docs: DataFrame, sizes: range, words=None, pairs=None, texts: bool = False, most: int = MOST) -> DataFrame:
-    """Count the phrases of the given sizes whose words and pairs have their bit set: by hash (key,
-    n), or as text (lang, phrase, words, n)."""
-    shared = docs.sparkSession.sparkContext.broadcast((words, pairs))
+def _count(docs: DataFrame, sizes: range, known: tuple = (), texts: bool = False, most: int = MOST) -> DataFrame:
+    """Count the phrases of the given sizes all of whose parts are in the bit fields ``known`` (of
+    words, pairs, triples): by hash (key, n), or as text (lang, phrase, words, n)."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def rows(run, names):
-        if texts:
-            found = [(names[p[0]][0], " ".join([names[w][1] for w in p]), len(p), n) for p, n in run]
-            kinds = (pa.string(), pa.string(), pa.int32(), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], t) for i, t in enumerate(kinds)], ["lang", "phrase", "words", "n"])
-        keys = np.zeros(len(run), np.int64)
-        length = np.array([len(p) for p, _ in run])
-        for size in sizes:
-            ids = np.array([p for p, _ in run if len(p) == size], np.uint64)
-            if len(ids):
-                keys[length == size] = gram_hashes(ids.ravel(), size)[::size].view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array([n for _, n in run], pa.int64())], ["key", "n"])
+        keys, counts, ids = run
+        if not texts:
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+        words = [[names[w] for w in row] for row in ids.tolist()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang for lang, _ in words[0]], pa.string()),
+             pa.array([" ".join(p) for p in zip(*([w for _, w in row] for row in words), strict=True)], pa.string()),
+             pa.array(np.full(len(keys), len(ids), np.int32)), pa.array(counts)], ["lang", "phrase", "words", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]):
-        words, pairs = shared.value
-        trie, names = HatTrie(most=most), {}
+        known, names = shared.value, {}
+        tries = {size: HatTrie(size, most=most) for size in sizes}
         for batch in slices(batches):
             data, starts, ends, row, piece, ids = _word_ids(batch)
-            fine = np.ones(len(ids), bool) if words is None else _has(words, gram_hashes(ids, 1))
-            follows = (piece[1:] == piece[:-1]) & fine[1:] & fine[:-1]
-            if pairs is not None:
-                follows &= _has(pairs, gram_hashes(ids, 2))
-            for size in sizes:
-                at = fine if size == 1 else follows[:len(ids) - size + 1].copy()
-                for j in range(1, size - 1):
-                    at &= follows[j:len(ids) - size + 1 + j]
-                at = np.flatnonzero(at)
-                _, first, number = np.unique(gram_hashes(ids, size)[at], return_index=True, return_counts=True)
-                first = at[first]
-                phrases = [ids[first + j].tolist() for j in range(size)]
+            apart = np.cumsum(np.concatenate(([0], piece[1:] != piece[:-1]))) if len(ids) else piece
+            fields = [~_has(bits, gram_hashes(ids, n)) for n, bits in enumerate(known, 1)]
+            rare = [np.concatenate(([0], np.cumsum(out))) for out in fields]
+            for size, trie in tries.items():
+                m = max(len(ids) - size + 1, 0)
+                good = apart[size - 1:] == apart[:m]
+                for n, out in enumerate(rare[:size], 1):
+                    good &= out[size - n + 1:][:m] == out[:m]
+                at = np.flatnonzero(good)
                 if texts and size == 1:
-                    langs = batch.column(0)
-                    for i, a, b, r in zip(phrases[0], starts[first].tolist(), ends[first].tolist(), row[first].tolist(), strict=True):
+                    _, first = np.unique(ids[at], return_index=True)
+                    first, langs = at[first], batch.column(0)
+                    for i, a, b, r in zip(*(x[first].tolist() for x in (ids, starts, ends, row)), strict=True):
                         if i not in names:
                             names[i] = langs[r].as_py(), data[a:b].tobytes().lower().decode()
-                trie.add(zip(*phrases, strict=True), number.tolist())
-            if trie.full():
-                yield rows(trie.spill(), names)
-        yield rows(trie.spill(everything=True), names)
+                trie.add(gram_hashes(ids, size)[at], np.ones(len(at), np.int64), np.stack([ids[at + j] for j in range(size)]))
+                for spilled in trie.spill():
+                    yield rows(spilled, names)
+        for trie in tries.values():
+            for spilled in trie.spill(everything=True):
+                yield rows(spilled, names)
 
     return in_arrow(docs, run, "lang string, phrase string, words int, n long" if texts else "key long, n long")
 
@@ -186,9 +207,10 @@ def _n_words(docs: DataFrame) -> DataFrame:
 def frequent_phrases(docs: DataFrame, least: int, most: int = MOST) -> DataFrame:
     """Words, and phrases up to five words within pieces of text, that occur ``least`` times or more
     in a language: (lang, phrase, words, n). ``docs`` has ``lang`` and ``text``."""
-    words = _frequent(_count(docs, range(1, 2), most=most), least)
-    pairs = _frequent(_count(docs, range(2, 3), words, most=most), least)
-    counted = _count(docs, range(1, LONGEST + 1), words, pairs, texts=True, most=most)
+    known = ()
+    for size in (1, 2, 3):
+        known += (_frequent(_count(docs, range(size, size + 1), known, most=most), least),)
+    counted = _count(docs, range(1, LONGEST + 1), known, texts=True, most=most)
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
