@@ -12,7 +12,6 @@ def spark():
     if not s.conf.get("spark.checkpoint.dir", None):
         root = tempfile.mkdtemp(prefix="tidepool-test-")
         s.sparkContext.setCheckpointDir(root)
-        s.conf.set("spark.checkpoint.dir", root)
     yield s
 
 

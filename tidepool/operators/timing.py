@@ -18,8 +18,9 @@ def latencies(impressions: DataFrame, reg: DataFrame, key: str = "tweet_id") ->
     start of the subscription to the arrival of the impression."""
     r = reg.select(F.col(key).alias("_rk"), "customer", "since")
     joined = impressions.join(r, (impressions[key] == r["_rk"]) & (r["since"] <= impressions["ts"]))
-    latency = F.expr("(unix_micros(ingest_ts) - unix_micros(since)) div 1000")
-    return joined.groupBy("customer", latency.alias("latency_ms")).agg(F.count(F.lit(1)).alias("n"))
+    micros = F.unix_micros("ingest_ts") - F.unix_micros("since")
+    latency = F.expr("(micros - pmod(micros, 1000)) div 1000")  # rounded down, below zero too
+    return joined.withColumn("micros", micros).groupBy("customer", latency.alias("latency_ms")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def latency_spread(counted: DataFrame) -> DataFrame:

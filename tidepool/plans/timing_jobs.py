@@ -53,7 +53,7 @@ SELECT customer, count(*) AS deliveries, min(ms) AS min_ms,
        min(ms) FILTER (WHERE 100 * upto >= 99 * n) AS p99_ms, max(ms) AS max_ms
 FROM (SELECT customer, ms, count(*) OVER (PARTITION BY customer) AS n,
              count(*) OVER (PARTITION BY customer ORDER BY ms) AS upto
-      FROM (SELECT d.customer, (epoch_us(d.ingest_ts) - epoch_us(r.since)) // 1000 AS ms
+      FROM (SELECT d.customer, floor((epoch_us(d.ingest_ts) - epoch_us(r.since)) / 1000)::BIGINT AS ms
             FROM deliveries d JOIN registry r USING (customer, tweet_id)))
 GROUP BY customer
 """

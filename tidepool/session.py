@@ -62,8 +62,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder on shared storage; "
                              "jobs keep their tables and checkpoints there")
         root = tempfile.mkdtemp(prefix="tidepool-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)  # from now on the folder that is found above
     return root.rstrip("/")
 
 

@@ -71,7 +71,7 @@ def read_feed(spark: SparkSession, path: str, streaming: bool = False,
     if format == "json":
         return reader.schema(FEED_SCHEMA).json(path)
     if format == "text":
-        raw = reader.text(path)
+        raw = reader.option("lineSep", "\n").text(path)  # a carriage return ends no line
         return raw.select(F.lit(None).cast("bigint").alias("seq"),
                           F.col("_metadata.file_modification_time").alias("ts"),
                           F.col("value").alias("line"))
