@@ -6,7 +6,7 @@ is full, its largest subtrees leave it whole, as sorted runs of counted phrases,
 the runs.
 
 A frequent phrase has only frequent parts. So words are counted first, then pairs of frequent words,
-then triples of frequent pairs, and last, as text, phrases of frequent triples. What is frequent
+triples of frequent pairs and so on, by hash, and last the frequent ones as text. What is frequent
 travels as a bit field of fixed size over hashes: two hashes that share a bit cost work, never a
 wrong count, as the last pass counts the phrases themselves.
 
@@ -32,6 +32,7 @@ BURST = 1 << 17     # phrases in a container before it bursts
 MOST = 1 << 21      # phrases in a task's trie before subtrees leave it
 WAYS = 4            # a container bursts into 2**WAYS, by that many bits of the next word's id
 BITS = 26           # the bit fields have 2**BITS bits
+SENT = 40           # bits of a hash that are exchanged
 SALTS = 64          # groups in which the best phrases of a language are looked for first
 
 _BLANK = np.zeros(256, bool)
@@ -141,13 +142,13 @@ def _word_ids(batch: pa.RecordBatch):
 
 def _count(docs: DataFrame, sizes: range, known: tuple = (), texts: bool = False, most: int = MOST) -> DataFrame:
     """Count the phrases of the given sizes all of whose parts are in the bit fields ``known`` (of
-    words, pairs, triples): by hash (key, n), or as text (lang, phrase, words, n)."""
+    words, pairs and so on): by hash (key, n), or as text (lang, phrase, words, n)."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def rows(run, names):
         keys, counts, ids = run
         if not texts:
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+            return pa.RecordBatch.from_arrays([pa.array((keys >> np.uint64(64 - SENT)).view(np.int64)), pa.array(counts)], ["key", "n"])
         words = [[names[w] for w in row] for row in ids.tolist()]
         return pa.RecordBatch.from_arrays(
             [pa.array([lang for lang, _ in words[0]], pa.string()),
@@ -186,7 +187,7 @@ def _count(docs: DataFrame, sizes: range, known: tuple = (), texts: bool = False
 
 def _frequent(counted: DataFrame, least: int) -> np.ndarray:
     """A bit for every hash that occurs ``least`` times or more; at most 2**(BITS - 6) rows."""
-    at = F.shiftrightunsigned("key", 64 - BITS)
+    at = F.shiftright("key", SENT - BITS)
     rows = (counted.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
             .select(F.shiftright(at, 6).alias("at"), (at % 64).cast("int").alias("bit"))
             .groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow())
@@ -208,7 +209,7 @@ def frequent_phrases(docs: DataFrame, least: int, most: int = MOST) -> DataFrame
     """Words, and phrases up to five words within pieces of text, that occur ``least`` times or more
     in a language: (lang, phrase, words, n). ``docs`` has ``lang`` and ``text``."""
     known = ()
-    for size in (1, 2, 3):
+    for size in range(1, LONGEST + 1):
         known += (_frequent(_count(docs, range(size, size + 1), known, most=most), least),)
     counted = _count(docs, range(1, LONGEST + 1), known, texts=True, most=most)
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
