@@ -28,8 +28,8 @@ from tidepool.llm.stages import in_arrow, stored
 from tidepool.llm.text_arrays import byte_view, gram_hashes, mix, rolling_sums, slices, span_hashes
 
 LONGEST = 5
-BURST = 1 << 17     # phrases in a container before it bursts
-MOST = 1 << 21      # phrases in a task's trie before subtrees leave it
+BURST = 1 << 15     # phrases in a container before it bursts
+MOST = 1 << 20      # phrases in a task's trie before subtrees leave it
 WAYS = 4            # a container bursts into 2**WAYS, by that many bits of the next word's id
 BITS = 26           # the bit fields have 2**BITS bits
 SENT = 40           # bits of a hash that are exchanged
@@ -103,8 +103,13 @@ class HatTrie:
     def spill(self, everything: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Once the trie is full, take out subtrees, the largest first, until half the room is free."""
         left = self.held()
-        if not everything and left <= self.most:
-            return
+        if not everything:
+            if left > self.most:
+                for box in self._boxes(self.root):
+                    box.merged()
+                left = self.held()
+            if left <= self.most * 3 // 4:
+                return
         size = [sum(b.size for b in self._boxes(node)) for node in self.root]
         for i in sorted(range(len(size)), key=lambda i: -size[i]):
             if not everything and left * 2 <= self.most:
