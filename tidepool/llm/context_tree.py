@@ -6,10 +6,11 @@ estimate of the next bit. The weights of all depths follow from how well each co
 would have coded its own bits against the longer contexts below it, so the mixture is as good as
 the best pruning of the tree, up to a small cost.
 
-Counts are gathered over all training texts by Spark, level by level. The finished nodes are
-hashed into a table of fixed size for the tasks that score; where two want one slot, the one
-seen more often gets it. N-grams that may need another node of such a slot are scored by a join
-with the stored tree, so the table saves time but takes nothing from the model.
+Spark counts the n-grams (a context and its next byte) of all training texts and brings those
+with the same last two bytes of context together. A task then has all longer contexts of these two
+bytes and works out their part of the tree from the counts, so no node is ever stored; only the contexts of
+one byte and of none, at most 65,535 nodes, are summed over all tasks. The scores of the most frequent
+n-grams go to every task that reads texts. Those of all others, unseen ones included, are joined.
 
 Texts are read as their words in lower case with one blank after each, and an end mark.
 """
@@ -24,14 +25,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.stages import in_arrow, stored
-from tidepool.llm.text_arrays import byte_view, mix, slices, word_hashes
+from tidepool.llm.stages import in_arrow, stored, whole_groups
+from tidepool.llm.text_arrays import byte_view, slices, word_hashes
 
 DEPTH = 5
-SLOT_BITS = 22
-PARTS = 128           # of the table, each filled by one task
 HELD = 1 << 20        # distinct n-grams or words that a task gathers before it passes them on
 COMMON = 1 << 19      # most words whose counts every task gets; those of rarer words are joined
+FREQUENT = 1 << 21    # most n-grams whose scores every task gets
+ROWS = 1 << 18        # n-grams that a task works on at once
+TOP = 2               # bytes of context that tell which task works out a part of the tree
 END = 255             # no byte of UTF-8
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -91,200 +93,172 @@ def _counted(batches: Iterator[pa.RecordBatch]):
             yield from out(word)
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural logarithm of the gamma function for x >= 0.5, by Stirling's series at x + 7."""
-    z, product = x + 7, x
+    z, product = x + 7, x.copy()
     for k in range(1, 7):
-        product = product * (x + k)
-    return (z - 0.5) * F.log(z) - z + 0.9189385332046727 + 1 / (12 * z) - 1 / (360 * z * z * z) - F.log(product)
-
-
-def _with_weight(level: DataFrame, deepest: bool) -> DataFrame:
-    """Adds the estimate ``one`` of a 1, the weight ``own`` of this depth against the deeper
-    ones, and ``coded``, the log probability that the subtree gives its own bits."""
-    zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
-    alone = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - 1.1447298858494002 - _log_gamma(zeros + ones + 1))
-    level = level.withColumn("one", (ones + 0.5) / (zeros + ones + 1)).withColumn("alone", alone)
-    if deepest:
-        return level.withColumn("own", F.lit(1.0)).withColumn("coded", F.col("alone"))
-    top = F.greatest("alone", "deeper")
-    both = top + F.log(F.exp(F.col("alone") - top) + F.exp(F.col("deeper") - top)) + F.log(F.lit(0.5))
-    return (level.withColumn("coded", both)
-            .withColumn("own", F.least(F.lit(1.0), F.exp(F.col("alone") + F.log(F.lit(0.5)) - F.col("coded")))))
-
-
-def _context_keys(contexts: np.ndarray) -> np.ndarray:
-    return mix(contexts + np.uint64(0x5851F42D4C957F2D))
-
-
-def _node_keys(context_keys: np.ndarray, depth, nodes: np.ndarray) -> np.ndarray:
-    """One hash for context, its depth and the bits of the next byte so far."""
-    return mix(context_keys + (nodes * 8 + depth).astype(np.uint64))
-
-
-def _packed(keys, one, own) -> np.ndarray:
-    """A slot of the table: 32 bits for the chance of a 1, 16 for the depth's own weight, and 16
-    that tell the node from others with the same slot (never all 0)."""
-    return (one.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)
-            | np.round(own * 65535).astype(np.uint64) << np.uint64(16) | keys & np.uint64(0xFFFF) | np.uint64(1))
+        product *= x + k
+    return (z - 0.5) * np.log(z) - z + 0.9189385332046727 + 1 / (12 * z) - 1 / (360 * z * z * z) - np.log(product)
+
+
+def _weighted(zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarray | None):
+    """The estimate of a 1 at each node, the weight of this depth against the deeper ones, and
+    the log probability that the subtree gives its own bits. ``deeper`` is the latter, summed
+    over the contexts that are one byte longer."""
+    one = (ones + 0.5) / (zeros + ones + 1)
+    alone = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1)
+    if deeper is None:
+        return one, np.ones(len(one)), alone
+    coded = np.logaddexp(alone, deeper) + np.log(0.5)
+    return one, np.minimum(np.exp(alone + np.log(0.5) - coded), 1), coded
+
+
+class _Subtree:
+    """The n-grams of some contexts of ``TOP`` bytes, with all that are longer."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.keys, places = np.unique(keys, return_inverse=True)
+        rows = self.keys & np.uint64(255)
+        for d in range(1, DEPTH + 1):  # the latest byte of context comes first, the next byte last
+            rows |= (self.keys >> np.uint64(8 * d) & np.uint64(255)) << np.uint64(8 * (DEPTH - d + 1))
+        # per length of context, the longest first: contexts with their next bytes, how often each
+        # occurs, and where the rows of the length before are among them
+        self.levels = []
+        n = np.bincount(places, counts, len(rows))
+        for _ in range(DEPTH, TOP - 1, -1):
+            rows, up = np.unique(rows, return_inverse=True)
+            n = np.bincount(up, n, len(rows))
+            self.levels.append((rows, n, up))
+            rows = rows >> np.uint64(16) << np.uint64(8) | rows & np.uint64(255)
+
+    def nodes(self, bit: int):
+        """Per length of context, for one bit of the next byte: each n-gram's node, then for the nodes their
+        first row, zeros, ones, estimate, weight and log probability."""
+        at, before = np.arange(len(self.keys)), None
+        for rows, n, up in self.levels:
+            bits = rows >> np.uint64(8 - bit)
+            new = np.concatenate(([True], bits[1:] != bits[:-1]))
+            first, node = np.flatnonzero(new), np.cumsum(new) - 1
+            is_one = (rows >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
+            ones = np.bincount(node, np.where(is_one, n, 0), len(first))
+            zeros = np.bincount(node, np.where(is_one, 0, n), len(first))
+            deeper = None if before is None else np.bincount(node[up[before[0]]], before[1], len(first))
+            one, own, coded = _weighted(zeros, ones, deeper)
+            at, before = up[at], (first, coded)
+            yield node[at], rows[first], zeros, ones, one, own, coded
+
+
+def _subtrees(counts: DataFrame) -> DataFrame:
+    """N-grams (key, n) with those of the same last bytes of context in one task, in a row."""
+    part = F.shiftrightunsigned("key", 8).bitwiseAND((1 << 8 * TOP) - 1)
+    return counts.select(part.alias("part"), "key", "n").repartition("part").sortWithinPartitions("part")
+
+
+def _top_sums(batches: Iterator[pa.RecordBatch]):
+    """Zeros, ones and log probabilities below, for each node whose context is one byte."""
+    sums = np.zeros((3, 1 << 16))
+    for table, _ in whole_groups(batches, ["part"], ROWS):
+        tree = _Subtree(table.column(1).to_numpy().view(np.uint64), table.column(2).to_numpy())
+        for bit in range(8):
+            *_, (_, rows, zeros, ones, _, _, coded) = tree.nodes(bit)
+            latest = (rows >> np.uint64(8 * TOP)).astype(np.int64)
+            node = latest << 8 | 1 << bit | (rows & np.uint64(255)).astype(np.int64) >> (8 - bit)
+            for total, values in zip(sums, (zeros, ones, coded), strict=True):
+                total += np.bincount(node, values, 1 << 16)
+    node = np.flatnonzero(sums[0] + sums[1])
+    yield pa.RecordBatch.from_arrays([pa.array(node), *(pa.array(x[node]) for x in sums)], ["node", "zeros", "ones", "deeper"])
 
 
 @dataclass
 class Model:
-    slots: np.ndarray      # the common nodes, see _packed; 0: none
-    crowded: np.ndarray    # whether more than one node wanted the slot
+    top: np.ndarray        # estimate, weight and count of the nodes: a row per byte of context, the last for none
+    grams: np.ndarray      # frequent n-grams, sorted, and their scores
+    scores: np.ndarray
     words: np.ndarray      # common words, sorted, and their counts
     counts: np.ndarray
     tokens: int
     distinct: int
     texts: int
     rarer: DataFrame | None = None
-    nodes: DataFrame | None = None
+    tree: DataFrame | None = None   # all n-grams and their counts
 
 
-def fit(docs: DataFrame, slot_bits: int = SLOT_BITS) -> Model:
-    """Learn from the whole texts of all rows. The table of common nodes has 2 ** ``slot_bits`` slots."""
-    counted = stored(in_arrow(docs.select(F.col("text").cast("string")), _counted, "word boolean, key long, n long")
-                     .groupBy("word", "key").agg(F.sum("n").alias("n")), "counts")
-    bits = F.posexplode(F.expr("transform(sequence(0, 7), k -> shiftright(key, 7 - k) & 1)"))
-    level = (counted.where("not word").select("key", "n", bits.alias("k", "bit"))
-             .select(F.expr("shiftrightunsigned(key, 8)").alias("context"),
-                     F.expr("cast(shiftleft(1, k) | shiftright(cast(key & 255 as int), 8 - k) as int)").alias("node"), "n", "bit")
-             .groupBy("context", "node").agg(F.sum(F.expr("n * (1 - bit)")).alias("zeros"), F.sum(F.expr("n * bit")).alias("ones")))
-    levels = []
-    for depth in range(DEPTH, -1, -1):
-        level = stored(_with_weight(level, depth == DEPTH).select("context", "node", "zeros", "ones", "one", "own", "coded"), "tree")
-        levels.append(level.select(F.lit(depth).alias("depth"), "context", "node", (F.col("zeros") + F.col("ones")).alias("seen"), "one", "own"))
-        shorter = F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1 if depth else 0)
-        level = level.groupBy(shorter.alias("context"), "node").agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("coded").alias("deeper"))
-    nodes = levels[0]
-    for other in levels[1:]:
-        nodes = nodes.unionByName(other)
-    size = (1 << slot_bits) // PARTS
-
-    def hashed(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            depth, context, node = (batch.column(k).to_numpy() for k in range(3))
-            keys = _node_keys(_context_keys(context.view(np.uint64)), depth, node)
-            slot = (keys >> np.uint64(64 - slot_bits)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(slot // size), pa.array(keys.view(np.int64)), *batch.columns[3:]],
-                                             ["part", "key", "seen", "one", "own"])
-
-    def filled(batches: Iterator[pa.RecordBatch]):
-        table: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            part, keys, seen, one, own = (x.to_numpy() for x in batch.columns)
-            slot = (keys.view(np.uint64) >> np.uint64(64 - slot_bits)).astype(np.int64) % size
-            for p in np.unique(part).tolist():
-                best, slots, wanted = table.setdefault(p, (np.zeros(size, np.int64), np.zeros(size, np.uint64), np.zeros(size, np.int64)))
-                mine = np.flatnonzero(part == p)
-                mine = mine[np.lexsort((keys[mine], seen[mine]))]
-                at = slot[mine]
-                wanted += np.bincount(at, minlength=size)
-                last = len(at) - 1 - np.unique(at[::-1], return_index=True)[1]  # seen most
-                mine = mine[last][seen[mine[last]] > best[at[last]]]
-                at = slot[mine]
-                best[at], slots[at] = seen[mine], _packed(keys[mine].view(np.uint64), one[mine], own[mine])
-        for p, (_, slots, wanted) in table.items():
-            yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int64()), "slots": pa.array([slots.tobytes()], pa.binary()),
-                                              "crowded": pa.array([(wanted > 1).tobytes()], pa.binary())})
-
-    placed = in_arrow(nodes, hashed, "part long, key long, seen long, one double, own double")
-    table, crowded = np.zeros((PARTS, size), np.uint64), np.zeros((PARTS, size), bool)
-    for part, slots, several in in_arrow(placed.repartition(PARTS, "part"), filled, "part long, slots binary, crowded binary").collect():
-        table[part], crowded[part] = np.frombuffer(slots, np.uint64), np.frombuffer(several, bool)
-
-    words = counted.where("word")
-    distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    texts = docs.count()
-    by_size = words.groupBy(F.floor(F.log2("n") * 4).alias("size")).count().orderBy(F.desc("size")).collect()
-    room, least = COMMON, float("inf")
-    for step, count in by_size:
+def _gram_scores(counts: DataFrame, top: np.ndarray) -> DataFrame:
+    """log10 probability of the last byte of each n-gram after the bytes before it, as (key, gram_score).
+    An n-gram with n = 0 gets its score from the contexts that training texts have."""
+    shared = counts.sparkSession.sparkContext.broadcast(top)
+
+    def run(batches: Iterator[pa.RecordBatch]):
+        for table, _ in whole_groups(batches, ["part"], ROWS):
+            tree = _Subtree(table.column(1).to_numpy().view(np.uint64), table.column(2).to_numpy())
+            byte = (tree.keys & np.uint64(255)).astype(np.int64)
+            latest = (tree.keys >> np.uint64(8) & np.uint64(255)).astype(np.int64)
+            total = np.zeros(len(byte))
+            for bit in range(8):
+                chance, seen = np.full(len(byte), 0.5), np.zeros(len(byte), bool)
+                below = ((one[node], own[node], (zeros + ones)[node]) for node, _, zeros, ones, one, own, _ in tree.nodes(bit))
+                node = 1 << bit | byte >> (8 - bit)
+                for one, own, n in (*below, shared.value[:, latest, node], shared.value[:, 256, node]):
+                    own = np.where(seen, own, 1)
+                    chance = np.where(n > 0, own * one + (1 - own) * chance, chance)
+                    seen |= n > 0
+                chance = np.clip(chance, 1e-7, 1 - 1e-7)
+                total += np.log10(np.where(byte >> (7 - bit) & 1 == 1, chance, 1 - chance))
+            yield pa.RecordBatch.from_arrays([pa.array(tree.keys.view(np.int64)), pa.array(total.astype(np.float32))], ["key", "gram_score"])
+
+    return in_arrow(_subtrees(counts), run, "key long, gram_score float")
+
+
+def _most_frequent(counts: DataFrame, room: int) -> float:
+    """The least size (four steps for each doubling of n) at which all rows of that size or more fit into ``room``."""
+    least = float("inf")
+    for step, count in counts.groupBy(_size().alias("size")).count().orderBy(F.desc("size")).collect():
         if count > room:
             break
         room, least = room - count, step
-    common = words.where(F.floor(F.log2("n") * 4) >= least).select("key", "n").toPandas()
-    keys = common["key"].to_numpy(np.int64).view(np.uint64)
+    return least
+
+
+def _size() -> Column:
+    return F.floor(F.log2("n") * 4)
+
+
+def fit(docs: DataFrame, frequent: int = FREQUENT) -> Model:
+    """Learn from the whole texts of all rows. Every task that scores gets the scores of at most ``frequent`` n-grams."""
+    counted = stored(in_arrow(docs.select(F.col("text").cast("string")), _counted, "word boolean, key long, n long")
+                     .groupBy("word", "key").agg(F.sum("n").alias("n")), "counts")
+    grams, words = (counted.where(kind).select("key", "n") for kind in ("not word", "word"))
+    sums = (in_arrow(_subtrees(grams), _top_sums, "node long, zeros double, ones double, deeper double")
+            .groupBy("node").agg(*(F.sum(x).alias(x) for x in ("zeros", "ones", "deeper"))).toArrow())
+    level = np.zeros((3, 1 << 16))
+    level[:, sums.column(0).to_numpy()] = [sums.column(k).to_numpy() for k in (1, 2, 3)]
+    one, own, coded = _weighted(*level)
+    zeros, ones, deeper = (x.reshape(256, 256).sum(0) for x in (level[0], level[1], coded))
+    root = _weighted(zeros, ones, deeper)
+    top = np.stack([np.concatenate((x, y)).reshape(257, 256)
+                    for x, y in ((one, root[0]), (own, root[1]), (level[0] + level[1], zeros + ones))])
+
+    least = _most_frequent(grams, frequent)
+    kept = grams.where(_size() >= least).select("key")
+    scored = _gram_scores(grams, top).join(kept, "key", "left_semi").toArrow()
+    keys = scored.column(0).to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return Model(table.ravel(), crowded.ravel(), keys[order], common["n"].to_numpy(np.int64)[order], total + texts, distinct + (texts > 0), texts,
-                 words.where(F.floor(F.log2("n") * 4) < least).select("key", "n"), placed)
-
-
-def byte_scores(model: Model, grams: np.ndarray, missing: list | None = None, joined: tuple[np.ndarray, ...] | None = None) -> np.ndarray:
-    """log10 probability of the last byte of each n-gram after the bytes before it. NaN where the
-    table may lack a node of it; ``missing`` gets these n-grams and nodes. With ``joined`` (sorted
-    keys of such nodes, their ``one`` and ``own``) there are no such gaps."""
-    total, shift = np.zeros(len(grams)), np.uint64(65 - len(model.slots).bit_length())
-    byte = (grams & np.uint64(255)).astype(np.int64)
-    contexts = [_context_keys((grams >> np.uint64(8)) & np.uint64((1 << 8 * d) - 1)) for d in range(DEPTH + 1)]
-    for k in range(8):
-        node = (1 << k) | (byte >> (8 - k))
-        chance = np.full(len(grams), 0.5)
-        seen = np.zeros(len(grams), bool)
-        for depth in range(DEPTH, -1, -1):
-            keys = _node_keys(contexts[depth], depth, node)
-            at = (keys >> shift).astype(np.int64)
-            slot = model.slots[at]
-            found = (slot ^ keys | np.uint64(1)) & np.uint64(0xFFFF) == 1
-            found &= slot != 0
-            lost = ~found & model.crowded[at]
-            one = (slot >> np.uint64(32)).astype(np.uint32).view(np.float32)
-            own = (slot >> np.uint64(16) & np.uint64(0xFFFF)) / 65535
-            if missing is not None:
-                missing.append((grams[lost], keys[lost]))
-            if joined is None:
-                total[lost] = np.nan
-            elif len(joined[0]):
-                place = np.minimum(np.searchsorted(joined[0], keys), len(joined[0]) - 1)
-                lost &= joined[0][place] == keys
-                one, own, found = np.where(lost, joined[1][place], one), np.where(lost, joined[2][place], own), found | lost
-            own = np.where(seen, own, 1)
-            chance = np.where(found, own * one + (1 - own) * chance, chance)
-            seen |= found
-        chance = np.clip(chance, 1e-7, 1 - 1e-7)
-        total += np.log10(np.where(byte >> (7 - k) & 1 == 1, chance, 1 - chance))
-    return total
-
-
-def _tree_scores(keys: DataFrame, nodes: DataFrame, shared) -> DataFrame:
-    """``byte_scores`` of distinct n-grams (key), the nodes that the table lacks joined from the
-    tree: (key, gram_score)."""
-    def lacking(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            missing: list[tuple[np.ndarray, np.ndarray]] = []
-            byte_scores(shared.value, batch.column(0).to_numpy().view(np.uint64), missing)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in zip(*missing, strict=True)], ["key", "node"])
-
-    def scored(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            node, one, own = batch.column(1).flatten().flatten()
-            node, first = np.unique(node.to_numpy().view(np.uint64), return_index=True)
-            joined = node, one.to_numpy()[first], own.to_numpy()[first]
-            scores = byte_scores(shared.value, batch.column(0).to_numpy().view(np.uint64), joined=joined)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["key", "gram_score"])
-
-    found = (in_arrow(keys, lacking, "key long, node long").join(nodes.select(F.col("key").alias("node"), "one", "own"), "node", "left")
-             .groupBy("key").agg(F.collect_list(F.when(F.col("one").isNotNull(), F.struct("node", "one", "own"))).alias("nodes")))
-    return in_arrow(found, scored, "key long, gram_score double")
-
-
-class _Remembered:
-    """Scores of the n-grams a task has met, up to a bound; then it starts afresh."""
-
-    def __init__(self, model: Model):
-        self.model, self.keys, self.scores = model, np.zeros(0, np.uint64), np.zeros(0)
-
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        """Scores of sorted distinct n-grams."""
-        if len(self.keys) > 2 * HELD:
-            self.keys, self.scores = self.keys[:0], self.scores[:0]
-        new = keys[~np.isin(keys, self.keys, assume_unique=True)] if len(self.keys) else keys
-        if len(new):
-            at = np.searchsorted(self.keys, new)
-            self.keys = np.insert(self.keys, at, new)
-            self.scores = np.insert(self.scores, at, byte_scores(self.model, new))
-        return self.scores[np.searchsorted(self.keys, keys)]
+    distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    texts = docs.count()
+    least = _most_frequent(words, COMMON)
+    common = words.where(_size() >= least).toArrow()
+    word_keys = common.column(0).to_numpy().view(np.uint64)
+    by_word = np.argsort(word_keys)
+    return Model(top, keys[order], scored.column(1).to_numpy()[order], word_keys[by_word], common.column(1).to_numpy()[by_word],
+                 total + texts, distinct + (texts > 0), texts, words.where(_size() < least), grams)
+
+
+def _found(sorted_keys: np.ndarray, keys: np.ndarray):
+    """Where keys are among sorted ones, and whether they are there at all."""
+    if not len(sorted_keys):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    return at, sorted_keys[at] == keys
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -294,24 +268,23 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     ``n_bytes`` (bytes scored, the end mark included), ``n_tokens`` (words and one end), ``n_known`` (those that
     training texts have) and ``base_score``, the log10 probability by single-word counts with half a
     count added to each. A null or empty text is an end alone. Other columns are ignored."""
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model, rarer=None, nodes=None))
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, rarer=None, tree=None))
     whole = model.tokens + 0.5 * (model.distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]):
         fitted = shared.value
-        remembered = _Remembered(fitted)
         for batch in slices(batches, limit=2 << 20):
             n = batch.num_rows
             grams, text, words, owner = byte_stream(batch.column(1))
             keys, inverse = np.unique(grams, return_inverse=True)
-            scores = remembered.of(keys)[inverse]
-            open_ones = np.isnan(scores)
+            at, frequent = _found(fitted.grams, keys)
+            open_ones = ~frequent[inverse]
+            scores = fitted.scores[at].astype(np.float64)[inverse] if len(fitted.scores) else np.zeros(len(grams))
             grams, their_text = grams[open_ones].view(np.int64), text[open_ones]
             scores = np.bincount(text, np.where(open_ones, 0, scores), n)
             gram_ends = np.concatenate(([0], np.cumsum(np.bincount(their_text, minlength=n)))).astype(np.int32)
             keys, inverse = np.unique(words, return_inverse=True)
-            at = np.minimum(np.searchsorted(fitted.words, keys), max(len(fitted.words) - 1, 0))
-            common = fitted.words[at] == keys if len(fitted.words) else np.zeros(len(keys), bool)
+            at, common = _found(fitted.words, keys)
             count = np.where(common, fitted.counts[at], 0) if len(fitted.words) else np.zeros(len(keys))
             known = common[inverse]
             base = np.bincount(owner[known], np.log10((count + 0.5) / whole)[inverse][known], n)
@@ -333,7 +306,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             .agg(F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("known"),
                  F.sum(F.col("times") * F.log10((count + 0.5) / F.lit(whole))).alias("base")))
     grams = scored.select("row", F.explode("grams").alias("key")).groupBy("key", "row").agg(F.count("*").alias("times"))
-    missing = (grams.join(_tree_scores(grams.select("key").distinct(), model.nodes, shared), "key").groupBy("row")
+    wanted = grams.select("key").distinct().select("key", F.lit(0).cast("long").alias("n"))
+    missing = (grams.join(_gram_scores(model.tree.unionByName(wanted), model.top), "key").groupBy("row")
                .agg(F.sum(F.col("times") * F.col("gram_score")).alias("missing")))
     return scored.join(more, "row", "left").join(missing, "row", "left").select(
         "doc_id", (F.col("score") + F.coalesce("missing", F.lit(0.0))).alias("score"), "n_bytes", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
