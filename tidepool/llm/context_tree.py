@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.stages import in_arrow, stored, whole_groups
 from tidepool.llm.text_arrays import byte_view, slices, word_hashes
 
-DEPTH = 5
+DEPTH = 7             # with the next byte, an n-gram fills 64 bits
 HELD = 1 << 20        # distinct n-grams or words that a task gathers before it passes them on
 COMMON = 1 << 19      # most words whose counts every task gets; those of rarer words are joined
 FREQUENT = 1 << 21    # most n-grams whose scores every task gets
