@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 from tidepool.llm.stages import in_arrow, stored, whole_groups
 from tidepool.llm.text_arrays import byte_view, slices, word_hashes
 
-DEPTH = 7             # with the next byte, an n-gram fills 64 bits
+DEPTH = 6
 HELD = 1 << 20        # distinct n-grams or words that a task gathers before it passes them on
 COMMON = 1 << 19      # most words whose counts every task gets; those of rarer words are joined
 FREQUENT = 1 << 21    # most n-grams whose scores every task gets
-ROWS = 1 << 18        # n-grams that a task works on at once
+ROWS = 1 << 17        # n-grams that a task works on at once
 TOP = 2               # bytes of context that tell which task works out a part of the tree
 END = 255             # no byte of UTF-8
 
@@ -273,7 +273,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]):
         fitted = shared.value
-        for batch in slices(batches, limit=2 << 20):
+        for batch in slices(batches):
             n = batch.num_rows
             grams, text, words, owner = byte_stream(batch.column(1))
             keys, inverse = np.unique(grams, return_inverse=True)
