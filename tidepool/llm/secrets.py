@@ -18,6 +18,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.stages import free_name
+
 MOST_STRINGS = 64  # alternatives that a part of a pattern is written out to
 
 
@@ -145,12 +147,13 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Rows and other columns stay as they are, except that a column named ``secrets`` is
     replaced. A null or empty text has no secrets."""
-    chosen = candidates(docs.select("doc_id", "text"), rules).withColumnsRenamed({"doc_id": "_found_in", "kinds": "_kinds"})
-    searched = docs.drop("secrets").join(chosen, F.col("doc_id").eqNullSafe(F.col("_found_in")), "left")
+    found_in, kinds = (free_name(docs, name) for name in ("found_in", "kinds"))
+    chosen = candidates(docs.select("doc_id", "text"), rules).withColumnsRenamed({"doc_id": found_in, "kinds": kinds})
+    searched = docs.drop("secrets").join(chosen, F.col("doc_id").eqNullSafe(F.col(found_in)), "left")
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-    found = [F.when(F.array_contains("_kinds", rule.kind), _spans(rule, k)).otherwise(none)
+    found = [F.when(F.array_contains(kinds, rule.kind), _spans(rule, k)).otherwise(none)
              if trigram_query(rule.pattern) else _spans(rule, k) for k, rule in enumerate(rules)]
-    return searched.withColumn("secrets", F.array_sort(F.concat(*found))).drop("_found_in", "_kinds")
+    return searched.withColumn("secrets", F.array_sort(F.concat(*found))).drop(found_in, kinds)
 
 
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "<secret>") -> DataFrame:

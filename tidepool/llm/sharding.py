@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.stages import stored
+from tidepool.llm.stages import free_name, stored
 
 STEP = 16  # bits that a pass over the rows of full shards looks ahead
 MOST_BITS = 192
@@ -60,6 +60,9 @@ def assign_shards(docs: DataFrame, limit: int = 128 << 20) -> DataFrame:
 
 def write_shards(docs: DataFrame, path: str, limit: int = 128 << 20) -> None:
     """Write documents as Parquet, a folder ``shard=...`` for each shard. The doc_ids must be
-    unique, since they tell which row belongs where."""
-    shards = assign_shards(docs, limit).select("doc_id", F.concat(F.lit("s"), "shard").alias("shard"))
-    docs.drop("shard").join(shards, "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
+    unique, since they tell which row belongs where; one row may lack its doc_id. If the documents
+    have a column ``shard``, it stays as it is and the folders are named ``shard_=...``."""
+    key, shard = free_name(docs, "key"), free_name(docs, "shard")
+    shards = assign_shards(docs, limit).select(F.col("doc_id").alias(key), F.concat(F.lit("s"), "shard").alias(shard))
+    placed = docs.join(shards, F.col("doc_id").eqNullSafe(F.col(key))).drop(key)
+    placed.repartition(shard).write.partitionBy(shard).parquet(path)
