@@ -1,7 +1,10 @@
+from pyspark.sql import DataFrameWriter
+
 from helpers import at, impressions
 from tidepool.operators.dedupe import dedupe
 from tidepool.operators.fanout import fan_out, keep_known, select_route, with_route
 from tidepool.operators.subscriptions import parse_subscriptions, registry
+from tidepool.sources.sinks import materialize
 from tidepool.sources.tables import FEED_SCHEMA, ROSTER_SCHEMA
 
 
@@ -56,3 +59,15 @@ def test_delivery_job_resumes_from_committed_stages(spark):
     # a rerun over the same folder reuses the committed tables instead of writing again
     again = pairs(deliver(imps, lines, roster, out, ttl=1000))
     assert first == again == [("apple", 3), ("google", 3)]
+
+
+def test_customer_folders_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    # a task that sorts its rows by folder first needs memory for all that it writes
+    seen, name = [], "spark.sql.maxConcurrentOutputFileWriters"
+    parquet = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (seen.append(int(spark.conf.get(name))), parquet(self, *a, **k)))
+    df = spark.range(500).selectExpr("id as seq", "concat('c', id % 70) as customer")
+    usual = spark.conf.get(name)
+    back = materialize(df, f"{tmp_path}/table", partition_by=["customer"])
+    assert seen[0] > 1 and spark.conf.get(name) == usual
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))

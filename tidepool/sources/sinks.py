@@ -7,6 +7,9 @@ already committed in the job's folder is read back instead of recomputed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +17,7 @@ from pyspark.sql import types as T
 from tidepool.session import path_exists
 
 DELIVERY_COLUMNS = ["customer", "route", "seq", "tweet_id", "ts", "ingest_ts", "source_task"]
+OPEN_FOLDERS = 64  # folders that a task writes to side by side
 
 
 def committed(spark: SparkSession, path: str) -> bool:
@@ -21,6 +25,19 @@ def committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+@contextmanager
+def open_folders(spark: SparkSession) -> Iterator[None]:
+    """Write to up to ``OPEN_FOLDERS`` folders at once. A task then needn't sort its rows by folder first,
+    which takes memory with all that it writes; rows beyond so many folders are still sorted."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, OPEN_FOLDERS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet once and return the table read back from disk.
 
@@ -32,7 +49,8 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
         w = df.write.mode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(path)
+        with open_folders(spark):
+            w.parquet(path)
     reader = spark.read.schema(df.schema) if partition_by else spark.read
     return reader.parquet(path).select(*df.columns)
 
@@ -47,7 +65,8 @@ def write_text(df: DataFrame, path: str, text: str = "text",
     w = df.select(*cols).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.text(path)
+    with open_folders(spark):
+        w.text(path)
 
 
 def read_text(spark: SparkSession, path: str, partition_by: list[str] | None = None) -> DataFrame:
