@@ -4,8 +4,11 @@ subscriptions, feeds without numbers, and what the state keeps."""
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from helpers import at, impressions, kept_seqs, model_dedupe
 from reference import duck, rows
@@ -16,7 +19,7 @@ from tidepool.session import new_run_dir
 from tidepool.sources.replay import stage_slices
 from tidepool.sources.tables import FEED_SCHEMA, IMPRESSION_SCHEMA, ROSTER_SCHEMA, read_feed, read_impressions
 from tidepool.streaming import feed
-from tidepool.streaming.dedupe import dedupe_arrivals_stream, dedupe_stream, starting_state, suppressed_keys, waiting_rows
+from tidepool.streaming.dedupe import _Lane, dedupe_arrivals_stream, dedupe_stream, starting_state, suppressed_keys, waiting_rows
 from tidepool.streaming.joins import fan_out_stream
 from tidepool.streaming.queries import run_available
 
@@ -198,3 +201,38 @@ def test_registry_and_quarantine_over_restarts(spark):
     assert sorted((r.tweet_id, r.customer, r.seq) for r in feed.first_notices(changes).collect()) == [
         (5, "apple", 1), (5, "google", 0), (6, "google", 3), (7, "x", 6)]
     assert sorted(r.seq for r in spark.read.parquet(f"{work}/bad").collect()) == [4, 7]
+
+
+class _Memory(dict):
+    """State of a lane in plain memory, which counts how often its entries are listed."""
+    listed, getValue, updateValue, containsKey, removeKey = 0, dict.get, dict.__setitem__, dict.__contains__, dict.pop
+
+    def keys(self):
+        self.listed += 1
+        return list(dict.keys(self))
+
+    exists = dict.__len__
+    get = lambda self: self["rows"]
+    put = lambda self, rows: self.update(rows=rows)
+
+
+def test_timers_of_one_moment_list_the_waiting_rows_once():
+    memory, timers = {"kept": _Memory(), "waiting": _Memory()}, []
+
+    class Handle:
+        getListState = getMapState = staticmethod(lambda name, *_: memory[name])
+        registerTimer = staticmethod(timers.append)
+
+    class Now:
+        getCurrentWatermarkInMs = staticmethod(lambda: int(at(20_000).timestamp() * 1000))
+
+    schema = to_arrow_schema(IMPRESSION_SCHEMA)
+    lane = _Lane(schema, T.StructType([IMPRESSION_SCHEMA["tweet_id"], T.StructField("last_kept", T.LongType())]), 1_000_000, "ts", "seq", True)
+    lane.init(Handle)
+    rows = [{"seq": i, "tweet_id": None if i % 2 else 2**60 + 1, "ts": at(i), "ingest_ts": at(i), "source_task": 0} for i in range(10_000)]
+    lane._wait(pa.Table.from_pylist(rows, schema))
+    assert len(timers) > 3
+    found = [part for t in list(timers) for part in lane.handleExpiredTimer((0,), Now, t)]
+    assert memory["waiting"].listed == 1
+    assert sorted(found[0]["seq"]) == [s for i in range(10) for s in (1000 * i, 1000 * i + 1)]
+    assert set(found[0]["tweet_id"].dropna()) == {2**60 + 1}
