@@ -4,6 +4,7 @@ subscriptions, feeds without numbers, and what the state keeps."""
 import datetime as dt
 import os
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -236,3 +237,22 @@ def test_timers_of_one_moment_list_the_waiting_rows_once():
     assert memory["waiting"].listed == 1
     assert sorted(found[0]["seq"]) == [s for i in range(10) for s in (1000 * i, 1000 * i + 1)]
     assert set(found[0]["tweet_id"].dropna()) == {2**60 + 1}
+
+
+def test_changes_of_one_subscription_never_cover_an_instant_twice():
+    memory = []  # the state in plain memory
+
+    class Since:
+        exists, get, update = staticmethod(lambda: bool(memory)), staticmethod(lambda: memory[-1]), staticmethod(memory.append)
+
+    class Handle:
+        getValueState = staticmethod(lambda *_: Since)
+
+    pairs = feed._Pairs()
+    pairs.init(Handle)
+    spans = []
+    for lines in ([(1, 700), (2, 500), (3, 900)], [(4, 600)], [(5, 100), (6, 300)]):  # made-up seq and time of lines
+        rows = pd.DataFrame([(0, 5, "a", seq, micros) for seq, micros in lines], columns=["lane", "tweet_id", "customer", "seq", "micros"])
+        for part in pairs.handleInputRows((0,), iter([rows]), None):
+            spans += [(r.seq, r.ts.microsecond, None if pd.isna(r.until) else r.until.microsecond, r.first) for r in part.itertuples()]
+    assert [tuple(s) for s in spans] == [(1, 700, None, True), (2, 500, 700, False), (5, 100, 500, False)]
