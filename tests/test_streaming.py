@@ -20,8 +20,8 @@ from tidepool.session import new_run_dir
 from tidepool.sources.replay import stage_slices
 from tidepool.sources.tables import FEED_SCHEMA, IMPRESSION_SCHEMA, ROSTER_SCHEMA, read_feed, read_impressions
 from tidepool.streaming import feed
-from tidepool.streaming.dedupe import _Lane, dedupe_arrivals_stream, dedupe_stream, starting_state, suppressed_keys, waiting_rows
-from tidepool.streaming.joins import fan_out_stream
+from tidepool.streaming.dedupe import _Lane, _packed, dedupe_arrivals_stream, dedupe_stream, starting_state, suppressed_keys, waiting_rows
+from tidepool.streaming.joins import LINES, _FanOut, fan_out_stream
 from tidepool.streaming.queries import run_available
 
 LATE = dt.timedelta(seconds=5)
@@ -256,3 +256,36 @@ def test_changes_of_one_subscription_never_cover_an_instant_twice():
         for part in pairs.handleInputRows((0,), iter([rows]), None):
             spans += [(r.seq, r.ts.microsecond, None if pd.isna(r.until) else r.until.microsecond, r.first) for r in part.itertuples()]
     assert [tuple(s) for s in spans] == [(1, 700, None, True), (2, 500, 700, False), (5, 100, 500, False)]
+
+
+def test_fan_out_remembers_impressions_in_few_entries_until_the_watermark():
+    stored, recent, timers, now = [], _Memory(), [], [0]  # the state in plain memory
+
+    class Known:
+        exists, get, update = staticmethod(lambda: bool(stored)), staticmethod(lambda: stored[-1]), staticmethod(stored.append)
+
+    class Handle:
+        getValueState, getMapState = staticmethod(lambda *_: Known), staticmethod(lambda *_: recent)
+        registerTimer = staticmethod(timers.append)
+
+    class Now:
+        getCurrentWatermarkInMs = staticmethod(lambda: now[0])
+
+    schema, lines = to_arrow_schema(IMPRESSION_SCHEMA), to_arrow_schema(LINES)
+    lane = _FanOut(schema, copies=True)
+    lane.init(Handle)
+
+    def arrive(seqs, subscriptions):
+        shown = [{"seq": i, "tweet_id": 5, "ts": at(i), "ingest_ts": at(i), "source_task": 0} for i in seqs]
+        said = [{"tweet_id": 5, "customer": name, "ts": at(ms)} for name, ms in subscriptions]  # made-up subscribers
+        rows = pd.DataFrame({"shown": [_packed(pa.Table.from_pylist(shown, schema)) if shown else None],
+                             "said": [_packed(pa.Table.from_pylist(said, lines)) if said else None]})
+        return sorted((r.customer, r.seq) for part in lane.handleInputRows((0,), iter([rows]), Now) for r in part.itertuples())
+
+    assert arrive(range(10_000), [("a", 9_000)]) == [("a", i) for i in range(9_000, 10_000)]
+    assert len(recent) < 10
+    # copies, a repeated line, one that moves a subscription to an earlier time, and a new subscriber
+    assert arrive([9_999, 10_000], [("a", 9_500), ("a", 8_998), ("b", 9_998)]) == [
+        ("a", 8_998), ("a", 8_999), ("a", 10_000), ("b", 9_998), ("b", 9_999), ("b", 10_000)]
+    now[0] = int(at(60_000).timestamp() * 1000)
+    assert list(lane.handleExpiredTimer((0,), Now, timers[0])) == [] and not len(recent)
