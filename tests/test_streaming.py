@@ -289,3 +289,15 @@ def test_fan_out_remembers_impressions_in_few_entries_until_the_watermark():
         ("a", 8_998), ("a", 8_999), ("a", 10_000), ("b", 9_998), ("b", 9_999), ("b", 10_000)]
     now[0] = int(at(60_000).timestamp() * 1000)
     assert list(lane.handleExpiredTimer((0,), Now, timers[0])) == [] and not len(recent)
+
+
+def test_a_larger_table_arrives_in_more_micro_batches_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sj, "FILE_ROWS", 10)
+    monkeypatch.setattr(sj, "FILES_AT_ONCE", 2)
+    work = new_run_dir(spark, "micro-batches")
+    source = sj._impressions(work).arrive(impressions(spark, [(1, i, i) for i in range(200)]))
+    sizes = []
+    query = (source.read(spark).writeStream.option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
+             .foreachBatch(lambda batch, _: sizes.append(batch.count())).start())
+    query.awaitTermination()
+    assert sum(sizes) == 200 and max(sizes) <= 40
