@@ -1,7 +1,9 @@
 import os
 
+from pyspark.sql import functions as F
 
 from helpers import at
+from tidepool import session
 from tidepool.session import new_run_dir
 from tidepool.sources.sinks import export_text, read_deliveries, write_deliveries
 from tidepool.sources.tables import FEED_SCHEMA, read_feed
@@ -50,3 +52,19 @@ def test_delivery_folders_prune_to_one_customer(spark):
     plan = one._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]
     assert "= google)]" in scan.split("PartitionFilters: ")[1]
+
+
+def test_shuffles_have_more_parts_for_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(session, "PARTITION_ROWS", 10_000)
+    monkeypatch.setattr(session, "PARTITION_SIZE", 1 << 10)
+    session.set_partitions(spark.range(1_000_000))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    try:
+        rows = spark.range(1_000_000).repartition("id").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.parallelismFirst")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+        monkeypatch.undo()
+        session.set_partitions(spark.range(1))
+    assert len(rows) == 100 and max(r["count"] for r in rows) < 20_000
