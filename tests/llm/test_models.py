@@ -35,6 +35,14 @@ def test_toxic_documents_held_out(spark, draw):
     assert toxicity.score(odd, toxicity.fit(table, table.limit(0))).count() == 3
 
 
+def test_thresholds_come_from_all_labels_that_were_not_trained_on(spark, draw, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE", 200)
+    docs = [(i, " ".join([f"w{draw.randrange(50)}" for _ in range(9)] + ["blockhead"] * (i % 4 == 0)), "en", int(i % 4 == 0)) for i in range(900)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string, toxic int")
+    # a fifth of the sample has some ten toxic texts, too few for a threshold
+    assert "en" in toxicity.fit(table.drop("toxic"), table.select("doc_id", "toxic")).thresholds
+
+
 def test_scores_of_texts(spark, draw):
     words = ["alpha", "beta", "gamma", "delta"]
     # each word tells the next, which single-word counts can't know
