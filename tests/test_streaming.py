@@ -3,6 +3,7 @@ subscriptions, feeds without numbers, and what the state keeps."""
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pandas as pd
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tidepool.session import new_run_dir
 from tidepool.sources.replay import stage_slices
 from tidepool.sources.tables import FEED_SCHEMA, IMPRESSION_SCHEMA, ROSTER_SCHEMA, read_feed, read_impressions
 from tidepool.streaming import feed
-from tidepool.streaming.dedupe import _Lane, _packed, dedupe_arrivals_stream, dedupe_stream, starting_state, suppressed_keys, waiting_rows
+from tidepool.streaming.dedupe import _Lane, _packed, _unpacked, dedupe_arrivals_stream, dedupe_stream, starting_state, suppressed_keys, waiting_rows
 from tidepool.streaming.joins import LINES, _FanOut, fan_out_stream
 from tidepool.streaming.queries import run_available
 
@@ -301,3 +302,19 @@ def test_a_larger_table_arrives_in_more_micro_batches_not_larger_ones(spark, mon
              .foreachBatch(lambda batch, _: sizes.append(batch.count())).start())
     query.awaitTermination()
     assert sum(sizes) == 200 and max(sizes) <= 40
+
+
+def test_waiting_rows_take_few_calls_to_the_store():
+    """Each entry costs calls to read, remove and time it, so a lane's rows of one micro-batch must
+    not be spread over many."""
+    entries, timers = {}, []
+    schema = pa.schema([("seq", pa.int64()), ("tweet_id", pa.int64()), ("ts", pa.timestamp("us", "UTC"))])
+    kept = T.StructType([T.StructField("tweet_id", T.LongType()), T.StructField("last_kept", T.LongType())])
+    lane = _Lane(schema, kept, 1_000_000, "ts", "seq", True)
+    lane.waiting = SimpleNamespace(containsKey=entries.__contains__, updateValue=entries.__setitem__)
+    lane.handle = SimpleNamespace(registerTimer=timers.append)
+    n = 30_000  # what a lane gets of eight million rows
+    seq = pa.array(range(n), pa.int64())
+    lane._wait(pa.table([seq, seq, pa.array(range(0, n * 1000, 1000), pa.int64()).cast(schema.field("ts").type)], schema=schema))
+    assert sum(_unpacked([rows], schema).num_rows for rows, in entries.values()) == n
+    assert len(entries) <= 2 and len(timers) <= 2
