@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tidepool import session
 from tidepool.operators.dedupe import dedupe
 
 
@@ -30,3 +31,18 @@ def test_unbroken_hot_key_keeps_every_second_row(spark):
         kept = dedupe(df, "tweet_id", 1000, chunk_rows=chunk)
         assert kept.count() == n // 2
         assert kept.where(F.col("seq") % 2 == 1).count() == 0
+
+
+def test_a_task_reads_a_bounded_part_of_a_table(spark, tmp_path, monkeypatch):
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor"]
+    usual = {name: spark.conf.get(name, None) for name in names}
+    monkeypatch.setattr(session, "PARTITION_SIZE", 20_000)
+    traffic(spark, 400_000).repartition(64).write.parquet(f"{tmp_path}/table")
+    try:
+        session.set_partitions(spark.read.parquet(f"{tmp_path}/table"))
+        assert spark.read.parquet(f"{tmp_path}/table").rdd.getNumPartitions() >= 64
+    finally:
+        for name, value in usual.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
